@@ -28,12 +28,18 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 def ntz_to_micros(col_name: str) -> Column:
     """Microseconds since the epoch of a UTC wall time held as ``timestamp_ntz``."""
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, `{col_name}`)")
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), F.col(col_name))
 
 
-def with_sample_time(df: DataFrame, text_col: str = "ts_text", tz_col: str = "timezone") -> DataFrame:
+def with_sample_time(
+    df: DataFrame, text_col: str = "ts_text", tz_col: str = "timezone", place_ambiguous: bool = False
+) -> DataFrame:
     """Add the parsed time of ``text_col`` read in the zone named by ``tz_col``.
 
+    With ``place_ambiguous`` a repeated wall time takes its earlier instant (the
+    offset before clocks go back) and a skipped one is moved forward by the length
+    of the skip; otherwise such times are left unplaced.
+
     Adds ``time_valid`` (the text fits the grammar and names a real date and time),
     ``zoned`` (the text carries a zone mark), ``ambiguity`` ('repeated', 'skipped' or
     null), ``ts_us`` (epoch microseconds, null when invalid or ambiguous), ``ts``
@@ -78,7 +84,7 @@ def with_sample_time(df: DataFrame, text_col: str = "ts_text", tz_col: str = "ti
 
     valid = wall.isNotNull() & (~zoned | F.col("__offset_ok"))
     staged = staged.withColumns({"time_valid": F.coalesce(valid, F.lit(False)), "zoned": zoned, "ambiguity": ambiguity})
-    placed = F.col("time_valid") & F.col("ambiguity").isNull()
+    placed = F.col("time_valid") & (F.col("ambiguity").isNull() | F.lit(place_ambiguous))
     staged = staged.withColumn("__utc_placed", F.when(placed, utc_c))
     out = staged.withColumns(
         {
@@ -102,4 +108,4 @@ def utc_date(ts: Column) -> Column:
 def local_midnight_micros(day: Column, tz: Column) -> Column:
     """Epoch microseconds of the first instant of ``day`` in zone ``tz``."""
     local = F.to_timestamp_ntz(F.date_format(day, "yyyy-MM-dd"))
-    return F.timestampdiff("MICROSECOND", F.expr(_EPOCH_NTZ), F.convert_timezone(tz, F.lit("UTC"), local))
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), F.convert_timezone(tz, F.lit("UTC"), local))

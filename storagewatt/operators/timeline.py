@@ -24,11 +24,15 @@ GAP_MULTIPLIER = 3.0
 US = 1_000_000
 
 
-def parsed_samples(telemetry: DataFrame, sites: DataFrame, extra_cols: list[str] | None = None) -> DataFrame:
+def parsed_samples(
+    telemetry: DataFrame, sites: DataFrame, extra_cols: list[str] | None = None, place_ambiguous: bool = False
+) -> DataFrame:
     """Telemetry rows with their parsed time (see ``with_sample_time``) in the site's zone."""
     cols = ["file_id", "row_no", "site_id", "ts_text"] + list(extra_cols or [])
     zones = sites.select("site_id", "timezone")
-    return with_sample_time(telemetry.select(*cols).join(zones, "site_id", "left"), "ts_text", "timezone")
+    return with_sample_time(
+        telemetry.select(*cols).join(zones, "site_id", "left"), "ts_text", "timezone", place_ambiguous
+    )
 
 
 def sample_times(telemetry: DataFrame, sites: DataFrame) -> DataFrame:

@@ -40,11 +40,13 @@ class FleetEnergy:
         grammar: TagGrammar = TagGrammar(),
         bucket_seconds: int = timeline.DEFAULT_BUCKET_SECONDS,
         broadcast_site_limit: int = 200_000,
+        lenient_local_times: bool = False,
     ):
         self.tables = tables
         self.grammar = grammar
         self.bucket_seconds = bucket_seconds
         self.broadcast_site_limit = broadcast_site_limit
+        self.lenient_local_times = lenient_local_times
 
     # ---- sizing -------------------------------------------------------------
     @cached_property
@@ -95,13 +97,21 @@ class FleetEnergy:
     @cached_property
     def samples(self) -> DataFrame:
         """Parsed telemetry rows with the power fields (keys, time text, readings)."""
-        return timeline.parsed_samples(self.tables.telemetry, self.per_site(self.tables.sites), self.power_fields)
+        return timeline.parsed_samples(
+            self.tables.telemetry, self.per_site(self.tables.sites), self.power_fields, self.lenient_local_times
+        )
 
     @cached_property
     def instant_rows(self) -> DataFrame:
-        """All rows collapsed per site and instant; unplaced rows collapse into one null-instant group per site."""
+        """All rows collapsed per site and instant; unplaced rows collapse into one null-instant group per site.
+
+        Each power field holds the instant's reading: the largest present value, NaN
+        counted as missing.
+        """
         bucket_us = int(self.bucket_seconds) * timeline.US
-        values = [F.max(c).alias(c) for c in self.power_fields]
+        # Rows repeated at one instant carry equal readings; where one of them lacks
+        # the reading (null or NaN) the present reading is kept.
+        values = [F.max(energy.clean_kw(F.col(c))).alias(c) for c in self.power_fields]
         return (
             self.samples.withColumn("bucket", F.floor(F.col("ts_us") / F.lit(bucket_us)))
             .repartition("site_id", "bucket")
@@ -133,7 +143,7 @@ class FleetEnergy:
             F.when(~F.coalesce(F.col("has_files"), F.lit(False)), STATUS_NO_FILES)
             .when(F.col("has_power").isNull(), STATUS_NO_POWER)
             .when(n_valid == 0, STATUS_NO_VALID_TIME)
-            .when(F.coalesce(F.col("has_ambiguous"), F.lit(False)), STATUS_AMBIGUOUS)
+            .when(F.coalesce(F.col("has_ambiguous"), F.lit(False)) & F.lit(not self.lenient_local_times), STATUS_AMBIGUOUS)
             .otherwise(STATUS_OK)
         )
         return (

@@ -224,3 +224,21 @@ def round_trip_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_enclosure_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weekly_enclosure_energy(fleet(spark, tables_dir).daily_enclosure_energy)
+
+
+def late_data_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from storagewatt.plans.jobs import late_data_impact as impact
+
+    return impact(read_fleet_tables(spark, tables_dir))
+
+
+def daily_enclosure_energy_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FleetEnergy(read_fleet_tables(spark, tables_dir), lenient_local_times=True).daily_enclosure_energy
+
+
+def daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from storagewatt.plans.jobs import run_daily_job
+    from storagewatt.session import state_folder
+
+    out_dir = state_folder(spark, "daily_job", tables_dir)
+    return run_daily_job(spark, read_fleet_tables(spark, tables_dir), out_dir).daily
