@@ -21,8 +21,8 @@ TIME_TEXT_REGEX = (
     r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 _ZONE_MARK = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
-# Clock shifts tried when testing whether a wall time occurs twice (minutes).
-DST_SHIFT_MINUTES = (30, 60, 120)
+# How far ahead (minutes) the offset is compared to find wall times that occur twice.
+REPEAT_HORIZON_MINUTES = 180
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -31,8 +31,46 @@ def ntz_to_micros(col_name: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), F.col(col_name))
 
 
+# Zone ids written out as literals in zone conversions, at most; beyond it the
+# zone is read from the column on every row.
+MAX_LITERAL_ZONES = 64
+
+
+class ZoneShift:
+    """Conversions between UTC and site wall time for a column of IANA zone ids.
+
+    Spark resolves a zone id given as a column on every row, which dominates the
+    cost of parsing. When the zones in use are known (a site table holds a few),
+    each is written as a literal in a CASE, so it is resolved once per task; any
+    other zone still goes through the per-row path.
+    """
+
+    def __init__(self, tz: Column, zones: list[str] | None = None):
+        self.tz = tz
+        self.zones = sorted(set(zones)) if zones and len(set(zones)) <= MAX_LITERAL_ZONES else []
+
+    def _by_zone(self, convert) -> Column:
+        if not self.zones:
+            return convert(self.tz)
+        out = None
+        for z in self.zones:
+            branch = convert(F.lit(z))
+            out = F.when(self.tz == z, branch) if out is None else out.when(self.tz == z, branch)
+        return out.otherwise(convert(self.tz))
+
+    def to_utc(self, wall: Column) -> Column:
+        return self._by_zone(lambda z: F.convert_timezone(z, F.lit("UTC"), wall))
+
+    def from_utc(self, utc: Column) -> Column:
+        return self._by_zone(lambda z: F.convert_timezone(F.lit("UTC"), z, utc))
+
+
 def with_sample_time(
-    df: DataFrame, text_col: str = "ts_text", tz_col: str = "timezone", place_ambiguous: bool = False
+    df: DataFrame,
+    text_col: str = "ts_text",
+    tz_col: str = "timezone",
+    place_ambiguous: bool = False,
+    zones: list[str] | None = None,
 ) -> DataFrame:
     """Add the parsed time of ``text_col`` read in the zone named by ``tz_col``.
 
@@ -44,6 +82,7 @@ def with_sample_time(
     ``zoned`` (the text carries a zone mark), ``ambiguity`` ('repeated', 'skipped' or
     null), ``ts_us`` (epoch microseconds, null when invalid or ambiguous), ``ts``
     (the instant), ``local_time`` (wall time in the site zone) and ``day``.
+    ``zones`` optionally lists the zone ids in use (see ``ZoneShift``).
     """
     text = F.col(text_col)
     tz = F.col(tz_col)
@@ -66,30 +105,43 @@ def with_sample_time(
     )
     wall = F.col("__wall")
     zoned = F.col("__zoned")
-    utc = F.when(
-        zoned & F.col("__offset_ok"),
-        F.timestamp_add("MINUTE", -F.col("__offset_min"), wall),
-    ).when(~zoned, F.convert_timezone(tz, F.lit("UTC"), wall))
-    staged = staged.withColumn("__utc", utc)
+    naive = wall.isNotNull() & ~zoned
+    shift = ZoneShift(tz, zones)
+    # Zone rules are looked up per row, so the number of lookups is kept small: one
+    # for zoned text (its wall time in the site zone), three for naive text.
+    # Naive text first takes the earlier of its instants (java.time's choice in an
+    # overlap; a time in a gap is moved forward by the gap).
+    staged = staged.withColumn(
+        "__utc",
+        F.when(zoned & F.col("__offset_ok"), F.timestamp_add("MINUTE", -F.col("__offset_min"), wall)).when(
+            naive, shift.to_utc(wall)
+        ),
+    )
     utc_c = F.col("__utc")
-
-    def wall_at(shift_min: int) -> Column:
-        return F.convert_timezone(F.lit("UTC"), tz, F.timestamp_add("MINUTE", F.lit(shift_min), utc_c))
-
-    repeated = F.lit(False)
-    for d in DST_SHIFT_MINUTES:
-        repeated = repeated | (wall_at(d) == wall) | (wall_at(-d) == wall)
-    skipped = F.convert_timezone(F.lit("UTC"), tz, utc_c) != wall
-    ambiguity = F.when(~zoned & utc_c.isNotNull(), F.when(skipped, "skipped").when(repeated, "repeated"))
+    staged = staged.withColumn("__local", shift.from_utc(utc_c))
+    local_c = F.col("__local")
+    # Offsets in minutes at the instant and three hours later. A wall time is
+    # repeated when the offset then is smaller by d and the instant d later shows
+    # the same wall time; no zone changes its clock twice within three hours.
+    later_min = REPEAT_HORIZON_MINUTES
+    offset_now = F.timestamp_diff("MINUTE", utc_c, local_c)
+    later = F.timestamp_add("MINUTE", F.lit(later_min), utc_c)
+    offset_later = F.timestamp_diff("MINUTE", later, shift.from_utc(later))
+    staged = staged.withColumn("__drop_min", F.when(naive & (local_c == wall), offset_now - offset_later))
+    drop = F.col("__drop_min")
+    repeated = (drop > 0) & (
+        shift.from_utc(F.timestamp_add("MINUTE", drop, utc_c)) == wall
+    )
+    skipped = local_c != wall
+    ambiguity = F.when(naive & utc_c.isNotNull(), F.when(skipped, "skipped").when(repeated, "repeated"))
 
     valid = wall.isNotNull() & (~zoned | F.col("__offset_ok"))
     staged = staged.withColumns({"time_valid": F.coalesce(valid, F.lit(False)), "zoned": zoned, "ambiguity": ambiguity})
     placed = F.col("time_valid") & (F.col("ambiguity").isNull() | F.lit(place_ambiguous))
-    staged = staged.withColumn("__utc_placed", F.when(placed, utc_c))
     out = staged.withColumns(
         {
-            "ts_us": ntz_to_micros("__utc_placed"),
-            "local_time": F.convert_timezone(F.lit("UTC"), tz, F.col("__utc_placed")),
+            "ts_us": F.when(placed, ntz_to_micros("__utc")),
+            "local_time": F.when(placed, local_c),
         }
     ).withColumns(
         {
@@ -97,7 +149,7 @@ def with_sample_time(
             "day": F.to_date(F.col("local_time")),
         }
     )
-    return out.drop("__wall", "__zoned", "__offset_min", "__offset_ok", "__utc", "__utc_placed")
+    return out.drop("__wall", "__zoned", "__offset_min", "__offset_ok", "__utc", "__local", "__drop_min")
 
 
 def utc_date(ts: Column) -> Column:

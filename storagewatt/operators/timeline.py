@@ -25,36 +25,40 @@ US = 1_000_000
 
 
 def parsed_samples(
-    telemetry: DataFrame, sites: DataFrame, extra_cols: list[str] | None = None, place_ambiguous: bool = False
+    telemetry: DataFrame,
+    sites: DataFrame,
+    extra_cols: list[str] | None = None,
+    place_ambiguous: bool = False,
+    zones: list[str] | None = None,
 ) -> DataFrame:
     """Telemetry rows with their parsed time (see ``with_sample_time``) in the site's zone."""
     cols = ["file_id", "row_no", "site_id", "ts_text"] + list(extra_cols or [])
-    zones = sites.select("site_id", "timezone")
+    site_zones = sites.select("site_id", "timezone")
     return with_sample_time(
-        telemetry.select(*cols).join(zones, "site_id", "left"), "ts_text", "timezone", place_ambiguous
+        telemetry.select(*cols).join(site_zones, "site_id", "left"), "ts_text", "timezone", place_ambiguous, zones
     )
 
 
-def sample_times(telemetry: DataFrame, sites: DataFrame) -> DataFrame:
+def sample_times(telemetry: DataFrame, sites: DataFrame, zones: list[str] | None = None) -> DataFrame:
     """Every telemetry row with its instant, site wall time and local day (nulls when not placed)."""
-    return parsed_samples(telemetry, sites).select(
+    return parsed_samples(telemetry, sites, zones=zones).select(
         "file_id", "row_no", "site_id", F.col("ts_text").alias("timestamp_text"), "ts", "local_time", "day"
     )
 
 
-def unparsable_timestamps(telemetry: DataFrame, sites: DataFrame) -> DataFrame:
+def unparsable_timestamps(telemetry: DataFrame, sites: DataFrame, zones: list[str] | None = None) -> DataFrame:
     """Rows whose time text is null or not valid time text: file_id, row_no, site_id, timestamp_text."""
     return (
-        parsed_samples(telemetry, sites)
+        parsed_samples(telemetry, sites, zones=zones)
         .filter(~F.col("time_valid"))
         .select("file_id", "row_no", "site_id", F.col("ts_text").alias("timestamp_text"))
     )
 
 
-def ambiguous_local_times(telemetry: DataFrame, sites: DataFrame) -> DataFrame:
+def ambiguous_local_times(telemetry: DataFrame, sites: DataFrame, zones: list[str] | None = None) -> DataFrame:
     """Naive wall times the site zone repeats or skips: site_id, timestamp_text, kind, n_rows."""
     return (
-        parsed_samples(telemetry, sites)
+        parsed_samples(telemetry, sites, zones=zones)
         .filter(F.col("ambiguity").isNotNull())
         .groupBy("site_id", F.col("ts_text").alias("timestamp_text"))
         .agg(F.first("ambiguity").alias("kind"), F.count("*").alias("n_rows"))
@@ -110,15 +114,16 @@ def interval_multiset(intervals: DataFrame) -> DataFrame:
     """Per site, the distinct row intervals and their multiplicity: site_id, v_us, cnt.
 
     Each distinct instant but the first contributes its raw interval; every instant
-    contributes n_rows - 1 zeros (repeated rows are 0 apart).
+    contributes n_rows - 1 zeros (repeated rows are 0 apart). One pass emits both
+    and the aggregate combines map-side.
     """
-    raw = intervals.filter(F.col("raw_interval_us").isNotNull()).select(
-        "site_id", F.col("raw_interval_us").alias("v_us"), F.lit(1).cast("long").alias("cnt")
-    )
-    zeros = intervals.filter(F.col("n_rows") > 1).select(
-        "site_id", F.lit(0).cast("long").alias("v_us"), (F.col("n_rows") - 1).alias("cnt")
+    raw = F.when(F.col("raw_interval_us").isNotNull(), F.struct(F.col("raw_interval_us").alias("v_us"), F.lit(1).cast("long").alias("cnt")))
+    zeros = F.when(F.col("n_rows") > 1, F.struct(F.lit(0).cast("long").alias("v_us"), (F.col("n_rows") - 1).cast("long").alias("cnt")))
+    return (
+        intervals.select("site_id", F.explode(F.filter(F.array(raw, zeros), lambda x: x.isNotNull())).alias("__v"))
+        .groupBy("site_id", F.col("__v.v_us").alias("v_us"))
+        .agg(F.sum("__v.cnt").alias("cnt"))
     )
-    return raw.unionByName(zeros).groupBy("site_id", "v_us").agg(F.sum("cnt").alias("cnt"))
 
 
 def exact_median_us(multiset: DataFrame, coarse_us: int = US) -> DataFrame:
@@ -160,24 +165,37 @@ def exact_median_us(multiset: DataFrame, coarse_us: int = US) -> DataFrame:
     )
 
 
-def median_cadence(intervals: DataFrame, sites_ok: DataFrame) -> DataFrame:
-    """Exact median interval per site and the gap threshold it sets.
+def median_cadence(intervals: DataFrame) -> DataFrame:
+    """Exact median interval of each site with intervals and the gap threshold it sets.
 
-    ``sites_ok`` lists the site_id values to report; a site with no intervals gets
-    the fallback cadence. Columns: site_id, median_s, threshold_s, n_intervals.
+    Columns: site_id, median_s, threshold_s, n_intervals.
     """
     med = exact_median_us(interval_multiset(intervals))
-    median_s = F.coalesce(F.col("median_us") / F.lit(float(US)), F.lit(FALLBACK_CADENCE_S))
-    return (
-        sites_ok.select("site_id")
-        .join(med, "site_id", "left")
+    return with_threshold(
+        med.select(
+            "site_id",
+            (F.col("median_us") / F.lit(float(US))).alias("median_s"),
+            F.col("n_intervals").cast("long").alias("n_intervals"),
+        )
+    )
+
+
+def with_threshold(cadence: DataFrame) -> DataFrame:
+    return cadence.withColumn(
+        "threshold_s", F.greatest(F.lit(GAP_FLOOR_S), F.lit(GAP_MULTIPLIER) * F.col("median_s"))
+    ).select("site_id", "median_s", "threshold_s", "n_intervals")
+
+
+def with_fallback_cadence(sites: DataFrame, cadence: DataFrame) -> DataFrame:
+    """One row per site of ``sites``: its cadence, or the fallback cadence when it has no intervals."""
+    return with_threshold(
+        sites.select("site_id")
+        .join(cadence, "site_id", "left")
         .select(
             "site_id",
-            median_s.alias("median_s"),
+            F.coalesce(F.col("median_s"), F.lit(FALLBACK_CADENCE_S)).alias("median_s"),
             F.coalesce(F.col("n_intervals"), F.lit(0)).cast("long").alias("n_intervals"),
         )
-        .withColumn("threshold_s", F.greatest(F.lit(GAP_FLOOR_S), F.lit(GAP_MULTIPLIER) * F.col("median_s")))
-        .select("site_id", "median_s", "threshold_s", "n_intervals")
     )
 
 
@@ -211,7 +229,8 @@ def with_effective_intervals(intervals: DataFrame, cadence: DataFrame) -> DataFr
     The site's first instant weighs one median; an interval strictly above the
     threshold is a gap and weighs 0 (not capped); otherwise the raw interval.
     """
-    thresholds = cadence.select(
+    median_s = F.coalesce(F.col("median_s"), F.lit(FALLBACK_CADENCE_S))
+    thresholds = with_threshold(cadence.select("site_id", median_s.alias("median_s"), "n_intervals")).select(
         "site_id",
         (F.col("median_s") * F.lit(float(US))).alias("__median_us"),
         (F.col("threshold_s") * F.lit(float(US))).alias("__threshold_us"),
@@ -221,7 +240,7 @@ def with_effective_intervals(intervals: DataFrame, cadence: DataFrame) -> DataFr
     is_gap = raw.isNotNull() & (raw > F.col("__threshold_us"))
     dt = F.when(raw.isNull(), F.col("__median_us")).when(is_gap, F.lit(0.0)).otherwise(raw.cast("double"))
     return (
-        intervals.join(thresholds, "site_id")
+        intervals.join(thresholds, "site_id", "left")
         .withColumns({"is_gap": is_gap, "dt_us": dt})
         .drop("__median_us", "__threshold_us")
     )

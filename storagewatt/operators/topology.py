@@ -15,11 +15,13 @@ from storagewatt.functions.tags import TagGrammar, enclosure_group, enclosure_nu
 
 
 def site_tags(export_columns: DataFrame, export_files: DataFrame) -> DataFrame:
-    """Header entries of every listed file, with the file's site: site_id, file_id, col_pos, tag, field."""
+    """Header entries of every listed file, with the file's site: site_id, file_id, col_pos, tag, field.
+
+    A header entry may be listed more than once (as exact copies); every consumer
+    keeps only the distinct values it needs, so no row-level dedupe is done here.
+    """
     files = export_files.select("file_id", "site_id")
-    return export_columns.select("file_id", "col_pos", "tag", "field").dropDuplicates(["file_id", "col_pos"]).join(
-        files, "file_id"
-    )
+    return export_columns.select("file_id", "col_pos", "tag", "field").join(files, "file_id")
 
 
 def power_channel_fields(tags: DataFrame, grammar: TagGrammar = TagGrammar()) -> DataFrame:

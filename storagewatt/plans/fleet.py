@@ -6,9 +6,10 @@ Stages, in the order a run meets them:
 2. one scan of telemetry (keys, time text and power fields only), parsed in the
    site zone and collapsed to one row per site and instant, hash-partitioned by
    (site_id, time bucket);
-3. site validation, from the same collapsed table plus topology and file list;
-4. the per-site clock, exact median cadence and time weights for ok sites;
-5. per-channel daily kWh, shared among enclosures and added per enclosure and day.
+3. the per-site clock, exact median cadence and time weights;
+4. per-channel daily kWh, shared among enclosures and added per enclosure and day;
+5. site validation, from the same collapsed table plus topology and file list,
+   applied last: only sites that pass keep their rows.
 
 Per-site tables (one row per site at most) are broadcast when the site count is
 under ``broadcast_site_limit``; above it they join by shuffle.
@@ -16,13 +17,16 @@ under ``broadcast_site_limit``; above it they join by shuffle.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storagewatt.functions.tags import TagGrammar
+from storagewatt.functions.timeparse import MAX_LITERAL_ZONES
 from storagewatt.operators import energy, files, reports, timeline, topology
+from storagewatt.session import checkpoint_root
 from storagewatt.sources.tables import FleetTables
 
 # Status values of site validation, in the order they are checked.
@@ -33,6 +37,35 @@ STATUS_AMBIGUOUS = "ambiguous_local_time"
 STATUS_OK = "ok"
 
 
+@dataclass(frozen=True)
+class FleetFacts:
+    """What the plan needs to know before it runs: sizes and names, not data.
+
+    * ``site_count`` decides whether per-site tables are broadcast;
+    * ``zones`` are the zone ids in use (at most ``MAX_LITERAL_ZONES + 1`` are kept);
+    * ``power_fields`` are the telemetry columns holding any power tag, so the
+      scan reads only those (bounded by the telemetry width).
+
+    Facts of a whole fleet stay valid for any part of it, so incremental runs
+    compute them once.
+    """
+
+    site_count: int
+    zones: list[str]
+    power_fields: list[str]
+
+    @staticmethod
+    def of(tables: FleetTables, grammar: TagGrammar = TagGrammar()) -> "FleetFacts":
+        row = tables.sites.agg(
+            F.count("*").alias("n"),
+            F.slice(F.collect_set("timezone"), 1, MAX_LITERAL_ZONES + 1).alias("zones"),
+        ).first()
+        known = set(tables.signal_fields())
+        tags = topology.site_tags(tables.export_columns, tables.export_files)
+        fields = [r["field"] for r in tags.filter(grammar.is_power_tag(F.col("tag"))).select("field").distinct().collect()]
+        return FleetFacts(int(row["n"]), list(row["zones"] or []), sorted(f for f in fields if f in known))
+
+
 class FleetEnergy:
     def __init__(
         self,
@@ -41,17 +74,36 @@ class FleetEnergy:
         bucket_seconds: int = timeline.DEFAULT_BUCKET_SECONDS,
         broadcast_site_limit: int = 200_000,
         lenient_local_times: bool = False,
+        materialize: bool = True,
+        facts: "FleetFacts | None" = None,
     ):
         self.tables = tables
         self.grammar = grammar
         self.bucket_seconds = bucket_seconds
         self.broadcast_site_limit = broadcast_site_limit
         self.lenient_local_times = lenient_local_times
+        self.materialize = materialize
+        self._facts = facts
 
     # ---- sizing -------------------------------------------------------------
     @cached_property
+    def facts(self) -> "FleetFacts":
+        """Plan-time facts; given by the caller when this plan covers part of a known fleet."""
+        return self._facts or FleetFacts.of(self.tables, self.grammar)
+
+    @property
     def site_count(self) -> int:
-        return self.tables.sites.count()
+        return self.facts.site_count
+
+    @property
+    def zones(self) -> list[str]:
+        return self.facts.zones
+
+    def parsed(self, extra_cols: list[str] | None = None) -> DataFrame:
+        """Telemetry rows parsed in their site's zone, carrying ``extra_cols``."""
+        return timeline.parsed_samples(
+            self.tables.telemetry, self.per_site(self.tables.sites), extra_cols, self.lenient_local_times, self.zones
+        )
 
     def per_site(self, df: DataFrame) -> DataFrame:
         """Broadcast a table holding at most one row per site when the fleet is small enough."""
@@ -70,12 +122,9 @@ class FleetEnergy:
     def power_channels(self) -> DataFrame:
         return topology.power_channels(self.tags, self.grammar)
 
-    @cached_property
+    @property
     def power_fields(self) -> list[str]:
-        """Telemetry fields holding any power tag; bounded by the telemetry width."""
-        known = set(self.tables.signal_fields())
-        names = [r["field"] for r in self.channel_fields.select("field").distinct().collect()]
-        return sorted(f for f in names if f in known)
+        return self.facts.power_fields
 
     @cached_property
     def channel_slots(self) -> DataFrame:
@@ -97,9 +146,7 @@ class FleetEnergy:
     @cached_property
     def samples(self) -> DataFrame:
         """Parsed telemetry rows with the power fields (keys, time text, readings)."""
-        return timeline.parsed_samples(
-            self.tables.telemetry, self.per_site(self.tables.sites), self.power_fields, self.lenient_local_times
-        )
+        return self.parsed(self.power_fields)
 
     @cached_property
     def instant_rows(self) -> DataFrame:
@@ -109,10 +156,11 @@ class FleetEnergy:
         counted as missing.
         """
         bucket_us = int(self.bucket_seconds) * timeline.US
+        spark = self.tables.telemetry.sparkSession
         # Rows repeated at one instant carry equal readings; where one of them lacks
         # the reading (null or NaN) the present reading is kept.
         values = [F.max(energy.clean_kw(F.col(c))).alias(c) for c in self.power_fields]
-        return (
+        collapsed = (
             self.samples.withColumn("bucket", F.floor(F.col("ts_us") / F.lit(bucket_us)))
             .repartition("site_id", "bucket")
             .groupBy("site_id", "bucket", "ts_us", "day")
@@ -123,6 +171,12 @@ class FleetEnergy:
                 *values,
             )
         )
+        if not self.materialize:
+            return collapsed
+        # The one pass over telemetry: every later stage (validation, clock, cadence,
+        # energy) reads this checkpoint, which keeps its (site_id, bucket) partitioning.
+        checkpoint_root(spark)
+        return collapsed.checkpoint(eager=True)
 
     @cached_property
     def site_validation(self) -> DataFrame:
@@ -159,32 +213,57 @@ class FleetEnergy:
         return self.per_site(self.site_validation.filter(F.col("status") == STATUS_OK).select("site_id"))
 
     # ---- clock and cadence ------------------------------------------------------
+    # Every per-site figure depends on that site's rows alone, so the clock, cadence
+    # and energy are computed for every site with placed instants and the
+    # validation verdict is applied last, as a broadcast semi-join on a table of at
+    # most one row per site. The telemetry pipeline thus never waits on validation.
+    def only_ok(self, df: DataFrame) -> DataFrame:
+        """Rows of sites whose validation status is ok."""
+        return df.join(self.ok_sites, "site_id", "left_semi")
+
     @cached_property
     def instants(self) -> DataFrame:
-        """Placed instants of ok sites."""
-        return self.instant_rows.filter(F.col("ts_us").isNotNull()).join(self.ok_sites, "site_id", "left_semi")
+        """Placed instants of every site, one row per site and instant."""
+        return self.instant_rows.filter(F.col("ts_us").isNotNull())
 
     @cached_property
     def intervals(self) -> DataFrame:
-        return timeline.with_raw_intervals(self.instants)
+        """The per-site clock: each instant with the time since the site's previous one.
+
+        Cadence and time weights both read it, so it is checkpointed as the second
+        stage boundary.
+        """
+        clock = timeline.with_raw_intervals(self.instants)
+        return clock.checkpoint(eager=True) if self.materialize else clock
+
+    @cached_property
+    def site_cadence(self) -> DataFrame:
+        """Median cadence of every site with placed instants."""
+        return timeline.median_cadence(self.intervals)
 
     @cached_property
     def cadence(self) -> DataFrame:
-        return timeline.median_cadence(self.intervals, self.ok_sites)
+        """Median cadence of every ok site (the fallback cadence when it has no intervals)."""
+        return timeline.with_fallback_cadence(self.ok_sites, self.site_cadence)
 
     @cached_property
     def effective(self) -> DataFrame:
-        return timeline.with_effective_intervals(self.intervals, self.per_site(self.cadence))
+        return timeline.with_effective_intervals(self.intervals, self.per_site(self.site_cadence))
 
     @cached_property
     def daily_hours(self) -> DataFrame:
-        return timeline.daily_integrated_hours(self.effective)
+        return self.only_ok(timeline.daily_integrated_hours(self.effective))
 
     # ---- energy -------------------------------------------------------------------
     @cached_property
-    def daily_channel_energy(self) -> DataFrame:
+    def all_daily_channel_energy(self) -> DataFrame:
+        """Channel energy of every site, before the validation verdict."""
         return energy.daily_channel_energy(self.effective, self.channel_slots, self.power_fields)
 
+    @cached_property
+    def daily_channel_energy(self) -> DataFrame:
+        return self.only_ok(self.all_daily_channel_energy)
+
     @cached_property
     def daily_input_energy(self) -> DataFrame:
         return energy.daily_input_energy(self.daily_channel_energy, self.enclosure_map)

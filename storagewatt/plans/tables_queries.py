@@ -75,24 +75,24 @@ def repeated_file_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = fleet(spark, tables_dir)
-    samples = timeline.parsed_samples(f.tables.telemetry, f.per_site(f.tables.sites))
+    samples = f.parsed()
     return files.file_summary(f.tables.export_files, samples)
 
 
 def file_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = fleet(spark, tables_dir)
-    samples = timeline.parsed_samples(f.tables.telemetry, f.per_site(f.tables.sites))
+    samples = f.parsed()
     return files.file_latency(f.tables.export_files, files.file_summary(f.tables.export_files, samples))
 
 
 def out_of_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = fleet(spark, tables_dir)
-    return files.out_of_order_rows(timeline.parsed_samples(f.tables.telemetry, f.per_site(f.tables.sites)))
+    return files.out_of_order_rows(f.parsed())
 
 
 def duplicate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = fleet(spark, tables_dir)
-    return files.duplicate_samples(timeline.parsed_samples(f.tables.telemetry, f.per_site(f.tables.sites)))
+    return files.duplicate_samples(f.parsed())
 
 
 def channel_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,17 +104,17 @@ def channel_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- time --------------------------------------------------------------------------------
 def sample_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = fleet(spark, tables_dir)
-    return timeline.sample_times(f.tables.telemetry, f.per_site(f.tables.sites))
+    return timeline.sample_times(f.tables.telemetry, f.per_site(f.tables.sites), f.zones)
 
 
 def unparsable_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = fleet(spark, tables_dir)
-    return timeline.unparsable_timestamps(f.tables.telemetry, f.per_site(f.tables.sites))
+    return timeline.unparsable_timestamps(f.tables.telemetry, f.per_site(f.tables.sites), f.zones)
 
 
 def ambiguous_local_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = fleet(spark, tables_dir)
-    return timeline.ambiguous_local_times(f.tables.telemetry, f.per_site(f.tables.sites))
+    return timeline.ambiguous_local_times(f.tables.telemetry, f.per_site(f.tables.sites), f.zones)
 
 
 def site_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +122,8 @@ def site_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeline.sample_intervals(fleet(spark, tables_dir).intervals)
+    f = fleet(spark, tables_dir)
+    return f.only_ok(timeline.sample_intervals(f.intervals))
 
 
 def median_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,11 +136,13 @@ def approx_median_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeline.gap_report(fleet(spark, tables_dir).effective)
+    f = fleet(spark, tables_dir)
+    return f.only_ok(timeline.gap_report(f.effective))
 
 
 def effective_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeline.effective_intervals(fleet(spark, tables_dir).effective)
+    f = fleet(spark, tables_dir)
+    return f.only_ok(timeline.effective_intervals(f.effective))
 
 
 def daily_integrated_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,3 +245,24 @@ def daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out_dir = state_folder(spark, "daily_job", tables_dir)
     return run_daily_job(spark, read_fleet_tables(spark, tables_dir), out_dir).daily
+
+
+def incremental_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from storagewatt.plans.incremental import run_incremental_daily_job
+    from storagewatt.session import state_folder
+
+    state = state_folder(spark, "incremental_daily_job", tables_dir)
+    return run_incremental_daily_job(spark, read_fleet_tables(spark, tables_dir), state)
+
+
+def merge_daily_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily table as it stood before the backfill files, with the sites they touch merged in."""
+    from storagewatt.plans.fleet import FleetFacts
+    from storagewatt.plans.incremental import daily_energy_of, merge_site_rows, recompute_sites
+
+    t = read_fleet_tables(spark, tables_dir)
+    facts = FleetFacts.of(t)
+    is_backfill = F.col("path").contains("/backfill/")
+    before = FleetEnergy(t.without_files(is_backfill), facts=facts).daily_enclosure_energy
+    changed = t.export_files.filter(is_backfill).select("site_id").distinct()
+    return merge_site_rows(before, recompute_sites(t, changed, daily_energy_of, facts), changed)

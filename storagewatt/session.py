@@ -12,16 +12,21 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, also made the context's checkpoint folder.
 
-    When the session names none (a local run), a fresh local folder is created and
-    set, so that checkpoints and job state have a home.
+    On a cluster the setting must name a folder every executor can reach. A local
+    session that names none gets a fresh local folder, so that single-machine runs
+    and tests have a home for checkpoints and job state.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="storagewatt-checkpoint-")
         spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -46,3 +46,23 @@ def read_fleet_tables(spark: SparkSession, tables_dir: str) -> FleetTables:
     base = tables_dir.rstrip("/")
     frames = {name: spark.read.parquet(f"{base}/{name}.parquet") for name in TABLE_NAMES}
     return FleetTables(**frames)
+
+
+def restrict_to_sites(tables: FleetTables, site_ids: DataFrame) -> FleetTables:
+    """The fleet limited to the sites listed in ``site_ids`` (a one-column site_id table)."""
+    ids = site_ids.select("site_id").distinct()
+    return FleetTables(
+        sites=tables.sites.join(ids, "site_id", "left_semi"),
+        export_files=tables.export_files.join(ids, "site_id", "left_semi"),
+        export_columns=tables.export_columns.join(
+            tables.export_files.join(ids, "site_id", "left_semi").select("file_id"), "file_id", "left_semi"
+        ),
+        telemetry=tables.telemetry.join(ids, "site_id", "left_semi"),
+    )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
