@@ -133,11 +133,14 @@ def file_latency(export_files: DataFrame, summary: DataFrame) -> DataFrame:
 
 def duplicate_samples(samples: DataFrame) -> DataFrame:
     """Instants held by more than one valid row at a site: site_id, ts, n_rows, n_files."""
+    # Unplaced rows form the null-instant group, dropped by its zero count of
+    # instants; a filter on the parsed instant before grouping would be pushed into
+    # the time parsing and copy its zone expressions into the predicate.
     return (
-        samples.filter(F.col("ts").isNotNull())
-        .groupBy("site_id", "ts")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("file_id").alias("n_files"))
-        .filter(F.col("n_rows") > 1)
+        samples.groupBy("site_id", "ts")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("file_id").alias("n_files"), F.count("ts").alias("n_placed"))
+        .filter((F.col("n_rows") > 1) & (F.col("n_placed") > 0))
+        .drop("n_placed")
     )
 
 
@@ -148,11 +151,16 @@ def out_of_order_rows(samples: DataFrame, block_rows: int = 100_000) -> DataFram
     row numbers and carried across blocks through a small per-block table, so one
     very large file is still spread over many tasks.
     """
+    # Hash-partitioning on (file_id, block) once serves the collapse of repeated
+    # rows, the in-block window and the join below. Unplaced rows are dropped after
+    # the collapse: a filter on the parsed instant itself would be pushed into the
+    # time parsing and copy its zone expressions into the predicate.
     rows = (
-        samples.filter(F.col("ts").isNotNull())
-        .groupBy("file_id", "row_no")
-        .agg(F.max(F.unix_micros("ts")).alias("us"))
-        .withColumn("block", F.floor(F.col("row_no") / F.lit(block_rows)))
+        samples.select("file_id", "row_no", "ts_us", F.floor(F.col("row_no") / F.lit(block_rows)).alias("block"))
+        .repartition("file_id", "block")
+        .groupBy("file_id", "block", "row_no")
+        .agg(F.max("ts_us").alias("us"))
+        .filter(F.col("us").isNotNull())
     )
     in_block = Window.partitionBy("file_id", "block").orderBy("row_no").rowsBetween(Window.unboundedPreceding, -1)
     blocks = rows.groupBy("file_id", "block").agg(F.max("us").alias("block_max"))

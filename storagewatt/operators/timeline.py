@@ -57,11 +57,15 @@ def unparsable_timestamps(telemetry: DataFrame, sites: DataFrame, zones: list[st
 
 def ambiguous_local_times(telemetry: DataFrame, sites: DataFrame, zones: list[str] | None = None) -> DataFrame:
     """Naive wall times the site zone repeats or skips: site_id, timestamp_text, kind, n_rows."""
+    # A site's rows with one text share one verdict, so the verdict is taken per
+    # (site, text) group and the groups without one are dropped after the
+    # aggregation; a filter on the verdict before it would be pushed into the time
+    # parsing and copy its zone expressions into the predicate.
     return (
         parsed_samples(telemetry, sites, zones=zones)
-        .filter(F.col("ambiguity").isNotNull())
         .groupBy("site_id", F.col("ts_text").alias("timestamp_text"))
-        .agg(F.first("ambiguity").alias("kind"), F.count("*").alias("n_rows"))
+        .agg(F.max("ambiguity").alias("kind"), F.count_if(F.col("ambiguity").isNotNull()).alias("n_rows"))
+        .filter(F.col("kind").isNotNull())
     )
 
 

@@ -16,15 +16,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting must name a folder every executor can reach. A local
     session that names none gets a fresh local folder, so that single-machine runs
-    and tests have a home for checkpoints and job state.
+    and tests have a home for checkpoints and job state. The setting cannot change
+    once the context runs, so that folder is kept as the context's checkpoint folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
     if not root:
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
         if not sc.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="storagewatt-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="storagewatt-checkpoint-"))
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
