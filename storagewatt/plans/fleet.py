@@ -167,6 +167,7 @@ class FleetEnergy:
             .agg(
                 F.count("*").alias("n_rows"),
                 F.count_if("time_valid").alias("n_valid"),
+                F.count("ts_us").alias("n_placed"),
                 F.max(F.col("ambiguity").isNotNull()).alias("has_ambiguous"),
                 *values,
             )
@@ -224,7 +225,10 @@ class FleetEnergy:
     @cached_property
     def instants(self) -> DataFrame:
         """Placed instants of every site, one row per site and instant."""
-        return self.instant_rows.filter(F.col("ts_us").isNotNull())
+        # The placed groups are told by their count, an aggregate: a filter on the
+        # instant itself, a grouping key, would be pushed into the time parsing when
+        # the collapsed rows are not checkpointed.
+        return self.instant_rows.filter(F.col("n_placed") > 0)
 
     @cached_property
     def intervals(self) -> DataFrame:
