@@ -61,8 +61,11 @@ def ambiguous_local_times(telemetry: DataFrame, sites: DataFrame, zones: list[st
     # (site, text) group and the groups without one are dropped after the
     # aggregation; a filter on the verdict before it would be pushed into the time
     # parsing and copy its zone expressions into the predicate.
+    # Only valid naive text can be ambiguous; that test reads the text alone, so it
+    # is cheap to push down and trims the rows sent to the aggregation.
     return (
         parsed_samples(telemetry, sites, zones=zones)
+        .filter(F.col("time_valid") & ~F.col("zoned"))
         .groupBy("site_id", F.col("ts_text").alias("timestamp_text"))
         .agg(F.max("ambiguity").alias("kind"), F.count_if(F.col("ambiguity").isNotNull()).alias("n_rows"))
         .filter(F.col("kind").isNotNull())
