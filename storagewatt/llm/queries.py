@@ -10,8 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storagewatt.llm.contamination import find_contamination
 from storagewatt.llm.prefix_bpe import round_trip_digests
 from storagewatt.llm.quality import document_statistics, score_quality, train_quality
+from storagewatt.llm.secrets import find_secrets
 from storagewatt.llm.tables import read_table, stored
 from storagewatt.llm.token_counts import count_tokens
 from storagewatt.llm.toxicity import score_toxicity, train_toxicity
@@ -51,3 +53,28 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     stats = stored(document_statistics(read_table(spark, folder, "documents")), "document-statistics")
     model = train_quality(stats.where(~held_out), read_table(spark, folder, "labels").where(~held_out))
     return score_quality(stats, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts per kind, a digest of the pattern spans, and all spans."""
+    found = find_secrets(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    base = F.filter("secrets", lambda s: s["kind"] != "bare")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of its shingles."""
+    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

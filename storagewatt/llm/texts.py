@@ -50,23 +50,27 @@ BYTE_VALUES = mix64(np.arange(1, 257, dtype=np.uint64) * BASE)
 
 
 class RangeHasher:
-    """64-bit hashes of any byte ranges of a buffer, from one running sum over the buffer.
+    """64-bit hashes of any ranges of a sequence of numbers, from one running sum over it.
 
-    A range's hash depends only on its bytes. Equal ranges hash alike wherever they lie.
+    A range's hash depends only on what it holds. Equal ranges hash alike wherever they lie.
     """
 
     _powers = np.ones(1, np.uint64)
     _inverses = np.ones(1, np.uint64)
 
-    def __init__(self, data: np.ndarray):
-        if len(data) >= len(self._powers):
-            size = 1 << int(len(data) + 1).bit_length()
+    def __init__(self, values: np.ndarray):
+        if len(values) >= len(self._powers):
+            size = 1 << int(len(values) + 1).bit_length()
             for name, base in (("_powers", BASE), ("_inverses", BASE_INVERSE)):
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1
                 setattr(RangeHasher, name, np.multiply.accumulate(steps))
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * self._powers[: len(data)], out=self.sums[1:])
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self._powers[: len(values)], out=self.sums[1:])
+
+    @classmethod
+    def of_bytes(cls, data: np.ndarray) -> RangeHasher:
+        return cls(BYTE_VALUES[data])
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix64((self.sums[ends] - self.sums[starts]) * self._inverses[starts])
@@ -89,12 +93,8 @@ NOT_LETTERS = np.arange(256) < 128
 NOT_LETTERS[[*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)]] = False
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SEPARATORS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and each text's bounds among them.
-
-    Words are runs of bytes that are no separators, with A-Z in lower case, and never cross texts.
-    """
-    data = LOWER[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SEPARATORS) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each run of bytes that are no separators; no run crosses a text's border."""
     inside = ~separators[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -104,8 +104,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     bounds = bounds[(bounds > 0) & (bounds < len(data))]
     first[bounds] = inside[bounds]
     last[bounds - 1] = inside[bounds - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return RangeHasher(data).ranges(starts, ends), np.searchsorted(starts, offsets)
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SEPARATORS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, with A-Z in lower case, and each text's bounds among them."""
+    starts, ends = word_bounds(data, offsets, separators)
+    return RangeHasher.of_bytes(LOWER[data]).ranges(starts, ends), np.searchsorted(starts, offsets)
 
 
 def word_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
