@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storagewatt.llm.contamination import find_contamination
+from storagewatt.llm.neighbours import nearest_neighbours
 from storagewatt.llm.prefix_bpe import round_trip_digests
 from storagewatt.llm.quality import document_statistics, score_quality, train_quality
-from storagewatt.llm.secrets import find_secrets
+from storagewatt.llm.secret_scan import find_secrets
+from storagewatt.llm.sentence_spans import remove_repeated_passages
+from storagewatt.llm.shingle_join import similar_documents
 from storagewatt.llm.tables import read_table, stored
 from storagewatt.llm.token_counts import count_tokens
 from storagewatt.llm.toxicity import score_toxicity, train_toxicity
@@ -78,3 +81,19 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of its shingles."""
     return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector by inner product."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 20 == 0)
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document already holds."""
+    docs = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_sentences", "n_removed", "text")
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by sharing 85 % of their four-word shingles."""
+    return similar_documents(read_table(spark, folder, "documents"), width=4, percent=85)
