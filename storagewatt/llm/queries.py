@@ -17,6 +17,7 @@ from storagewatt.llm.quality import document_statistics, score_quality, train_qu
 from storagewatt.llm.secret_scan import find_secrets
 from storagewatt.llm.sentence_spans import remove_repeated_passages
 from storagewatt.llm.shingle_join import similar_documents
+from storagewatt.llm.suffix_dedup import remove_repeated_strings
 from storagewatt.llm.tables import read_table, stored
 from storagewatt.llm.token_counts import count_tokens
 from storagewatt.llm.toxicity import score_toxicity, train_toxicity
@@ -97,3 +98,8 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by sharing 85 % of their four-word shingles."""
     return similar_documents(read_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document when strings of 50 bytes that an earlier document holds go."""
+    return remove_repeated_strings(read_table(spark, folder, "documents"))
