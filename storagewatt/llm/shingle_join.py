@@ -10,7 +10,9 @@ the rest, each document's commonest shared first n-grams can be left out as well
 boilerplate from pairing documents.
 
 Only connections matter, not every pair inside a group of copies. Documents are first compared
-with one leader per n-gram. Then only pairs that are still unconnected are compared, all of them.
+with one leader per n-gram, the one with the fewest n-grams of its own: copies edited in different
+places are all closest to the original. Then the pairs that are still unconnected are compared,
+all but those that cannot be alike because too many of their n-grams occur nowhere else.
 """
 
 from __future__ import annotations
@@ -118,31 +120,45 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     slices = _sets(keyed.join(partners, "key", "left_semi"), width, "key long, n int, fragment int, before int, shingles array<long>", fragments)
     slices = stored(slices, "set-fragments")
 
+    each = slices.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("other"))
+    alone = each.where("key = other").groupBy("key").agg(F.count("*").cast("int").alias("alone"))
+    shared = n - F.coalesce("alone", F.lit(0))
+    profiles = slices.select("key", "n").distinct().join(alone, "key", "left").select("key", "n", shared.alias("shared"))
+    profiles = stored(profiles.where(100 * F.col("shared") >= percent * n), "set-profiles")
+
     shown = F.slice("shingles", F.lit(1), F.greatest(F.lit(0), like.first(n) - F.col("before")))
-    heads = slices.select("key", "n", F.explode(shown).alias("shingle")).distinct()
+    heads = slices.select("key", F.explode(shown).alias("shingle")).distinct().join(profiles, "key")
     common = stored(heads.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "shared-shingles")
     of_key = Window.partitionBy("key")
     ranked = heads.join(common, "shingle").select(
-        "key", "n", "shingle", F.row_number().over(of_key.orderBy("holders", "shingle")).alias("place"), F.count("*").over(of_key).alias("all")
+        "key", "n", "shared", "shingle", F.row_number().over(of_key.orderBy("holders", "shingle")).alias("place"), F.count("*").over(of_key).alias("all")
     )
-    postings = stored(ranked.where(F.col("place") <= F.col("all") - like.needed(n) + 1).select("key", "n", "shingle"), "postings")
+    postings = ranked.where(F.col("place") <= F.col("all") - like.needed(n) + 1)
+    postings = stored(postings.select("shingle", F.struct((n - F.col("shared")).alias("alone"), "key", "n", "shared").alias("set")), "postings")
+
+    def possible(a: str, b: str) -> Column:
+        """Whether two sets could be alike if they had all of their non-unique n-grams in common."""
+        most = F.least(f"{a}.shared", f"{b}.shared")
+        return 100 * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
+
+    def ordered(a: str, b: str) -> list[Column]:
+        return [F.least(f"{a}.key", f"{b}.key").alias("a"), F.greatest(f"{a}.key", f"{b}.key").alias("b")]
 
-    leaders = stored(postings.groupBy("shingle").agg(F.min(F.struct("key", "n")).alias("lead")), "leaders")
-    near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
-    tried = postings.join(leaders, "shingle").select(F.col("lead.key").alias("a"), F.col("lead.n").alias("m"), F.col("key").alias("b"), "n")
-    tried = stored(tried.where((F.col("a") < F.col("b")) & near).select("a", "b").distinct(), "leader-pairs")
+    leaders = stored(postings.groupBy("shingle").agg(F.min("set").alias("lead")), "leaders")
+    tried = postings.join(leaders, "shingle").where((F.col("lead.key") != F.col("set.key")) & possible("lead", "set"))
+    tried = stored(tried.select(*ordered("lead", "set")).distinct(), "leader-pairs")
     links = stored(_linked(tried, slices, percent), "leader-links")
     labels = connected_components(links)
 
-    placed = postings.join(labels, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    placed = stored(placed, "placed-postings")
+    placed = postings.withColumn("key", F.col("set.key")).join(labels, "key", "left")
+    placed = stored(placed.select("shingle", "set", F.coalesce("component", "key").alias("component")), "placed-postings")
     groups = placed.groupBy("shingle", "component").agg(F.count("*").alias("members")).groupBy("shingle")
     groups = groups.agg(F.max_by("component", "members").alias("main"), F.count("*").alias("groups")).where("groups > 1")
     groups = stored(groups.select("shingle", "main"), "open-shingles")
     open_ = placed.join(groups, "shingle")
-    apart = open_.where("component != main").select("shingle", F.col("key").alias("x"), F.col("n").alias("m"), F.col("component").alias("of_x"))
-    rest = apart.join(open_.select("shingle", "key", "n", "component"), "shingle").where((F.col("of_x") != F.col("component")) & near)
-    rest = rest.select(F.least("x", "key").alias("a"), F.greatest("x", "key").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    apart = open_.where("component != main").select("shingle", F.col("set").alias("one"), F.col("component").alias("of_one"))
+    rest = apart.join(open_.select("shingle", "set", "component"), "shingle").where((F.col("of_one") != F.col("component")) & possible("one", "set"))
+    rest = rest.select(*ordered("one", "set")).distinct().join(tried, ["a", "b"], "left_anti")
     more = stored(_linked(stored(rest, "open-pairs"), slices, percent), "open-links")
     if more.limit(1).count():
         labels = connected_components(links.unionByName(more))
