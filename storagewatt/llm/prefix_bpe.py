@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,12 @@ from pyspark.sql import DataFrame
 from storagewatt.llm.texts import text_list, text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_LIMIT = 1_000_000
+KNOWN_LIMIT = 2_000_000
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes -> id from a rank file (one base64 token and its rank per line)."""
-    with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+def parse_ranks(lines: bytes) -> dict[bytes, int]:
+    """Token bytes -> id from the contents of a rank file (one base64 token and its rank per line)."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
 class PrefixEncoder:
@@ -78,7 +78,7 @@ class PrefixEncoder:
         key = (left, right)
         known = self.joins.get(key)
         if known is None:
-            if len(self.joins) > 4 * KNOWN_LIMIT:
+            if len(self.joins) > KNOWN_LIMIT:
                 self.joins.clear()
             known = self.joins[key] = self._adjacent(left, right, 1 << 62)
         return known
@@ -137,13 +137,20 @@ class TextEncoder:
         return b"".join(map(self.encoder.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(lines: bytes) -> TextEncoder:
+    """One encoder for all tasks of a worker process, so that later tasks find the pieces of earlier ones."""
+    return TextEncoder(parse_ranks(lines))
+
+
 def _mapped(docs: DataFrame, ranks_path: str, id_column: str, text_column: str, fields: str, row) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    with open(ranks_path, "rb") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     names = [f.split()[0] for f in fields.split(", ")]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value)
+        encoder = _worker_encoder(shared.value)
         for batch in batches:
             for part in text_slices(batch):
                 columns = zip(*(row(encoder, text) for text in text_list(part)), strict=True)

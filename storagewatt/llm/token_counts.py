@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
 #: Letters and marks beyond this range leave the split to the tokenizer, whose Unicode tables may differ.
 UNUSUAL = regex.compile(r"[^\x00-ɏͰ-ԯ‐-‧€]")
-KNOWN_LIMIT = 1_000_000
+KNOWN_LIMIT = 2_000_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -33,7 +34,7 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def whole_tokens(tokenizer: Tokenizer) -> set[str]:
+def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     """The words that ``tokenizer`` encodes as exactly one token, each proven by encoding it."""
     letters = _byte_letters()
     words = []
@@ -45,13 +46,13 @@ def whole_tokens(tokenizer: Tokenizer) -> set[str]:
                 continue
     words = [w for w in words if WORDS.fullmatch(w)]
     found = tokenizer.encode_batch(words, add_special_tokens=False)
-    return {w for w, e in zip(words, found, strict=True) if len(e.ids) == 1}
+    return frozenset(w for w, e in zip(words, found, strict=True) if len(e.ids) == 1)
 
 
 class TokenCounter:
     """Counts tokens of texts for a lower-casing word-end BPE vocabulary (a ``tokenizers`` JSON text)."""
 
-    def __init__(self, vocabulary: str, singles: set[str]):
+    def __init__(self, vocabulary: str, singles: frozenset[str]):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.singles = singles
         self.known = dict.fromkeys(singles, 1)
@@ -95,6 +96,12 @@ class TokenCounter:
         return totals + sums[ends] - sums[ends - sizes]
 
 
+@lru_cache(maxsize=1)
+def _worker_counter(vocabulary: str, singles: frozenset[str]) -> TokenCounter:
+    """One counter for all tasks of a worker process, so that later tasks know the words of earlier ones."""
+    return TokenCounter(vocabulary, singles)
+
+
 def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 2048, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, n_bytes (UTF-8), n_tokens and whether n_tokens exceeds ``limit``.
 
@@ -107,7 +114,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 2048, id_co
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, singles))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(*shared.value)
+        counter = _worker_counter(*shared.value)
         for batch in batches:
             for part in text_slices(batch):
                 texts = text_list(part)
