@@ -12,7 +12,8 @@ boilerplate from pairing documents.
 Only connections matter, not every pair inside a group of copies. Documents are first compared
 with one leader per n-gram, the one with the fewest n-grams of its own: copies edited in different
 places are all closest to the original. Then the pairs that are still unconnected are compared,
-all but those that cannot be alike because too many of their n-grams occur nowhere else.
+all but those that cannot be alike because too many of their n-grams occur nowhere else, or
+only in a few other documents.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from storagewatt.llm.tables import stored
 from storagewatt.llm.texts import text_bytes, text_slices, word_shingles
 
 FRAGMENTS = 8
+#: An n-gram is rare if no more sets than this hold it. Any number gives the same result.
+RARE = 8
 
 
 class Likeness:
@@ -120,25 +123,33 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     slices = _sets(keyed.join(partners, "key", "left_semi"), width, "key long, n int, fragment int, before int, shingles array<long>", fragments)
     slices = stored(slices, "set-fragments")
 
-    each = slices.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("other"))
-    alone = each.where("key = other").groupBy("key").agg(F.count("*").cast("int").alias("alone"))
+    tokens = slices.select("key", F.explode("shingles").alias("shingle"))
+    each = tokens.distinct().groupBy("shingle").agg(F.count("*").alias("holders"), F.min("key").alias("key")).where(F.col("holders") <= RARE)
+    each = stored(each, "rare-shingles")
+    few = stored(tokens.join(each.where("holders > 1").select("shingle"), "shingle").distinct(), "rare-postings")
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("key").agg(F.count("*").cast("int").alias(name))
+
     shared = n - F.coalesce("alone", F.lit(0))
-    profiles = slices.select("key", "n").distinct().join(alone, "key", "left").select("key", "n", shared.alias("shared"))
+    profiles = slices.select("key", "n").distinct().join(counted(each.where("holders = 1"), "alone"), "key", "left").join(counted(few, "few"), "key", "left")
+    profiles = profiles.select("key", "n", shared.alias("shared"), (shared - F.coalesce("few", F.lit(0))).alias("common"))
     profiles = stored(profiles.where(100 * F.col("shared") >= percent * n), "set-profiles")
+    whole = F.struct((n - F.col("shared")).alias("alone"), "key", "n", "shared", "common")
 
     shown = F.slice("shingles", F.lit(1), F.greatest(F.lit(0), like.first(n) - F.col("before")))
     heads = slices.select("key", F.explode(shown).alias("shingle")).distinct().join(profiles, "key")
     common = stored(heads.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "shared-shingles")
     of_key = Window.partitionBy("key")
     ranked = heads.join(common, "shingle").select(
-        "key", "n", "shared", "shingle", F.row_number().over(of_key.orderBy("holders", "shingle")).alias("place"), F.count("*").over(of_key).alias("all")
+        "key", "n", "shared", "common", "shingle", F.row_number().over(of_key.orderBy("holders", "shingle")).alias("place"), F.count("*").over(of_key).alias("all")
     )
     postings = ranked.where(F.col("place") <= F.col("all") - like.needed(n) + 1)
-    postings = stored(postings.select("shingle", F.struct((n - F.col("shared")).alias("alone"), "key", "n", "shared").alias("set")), "postings")
+    postings = stored(postings.select("shingle", whole.alias("set")), "postings")
 
-    def possible(a: str, b: str) -> Column:
-        """Whether two sets could be alike if they had all of their non-unique n-grams in common."""
-        most = F.least(f"{a}.shared", f"{b}.shared")
+    def possible(a: str, b: str, part: str = "shared") -> Column:
+        """Whether two sets could be alike if one held all of the other's n-grams counted in ``part``."""
+        most = F.least(f"{a}.{part}", f"{b}.{part}")
         return 100 * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
 
     def ordered(a: str, b: str) -> list[Column]:
@@ -150,15 +161,20 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     links = stored(_linked(tried, slices, percent), "leader-links")
     labels = connected_components(links)
 
-    placed = postings.withColumn("key", F.col("set.key")).join(labels, "key", "left")
-    placed = stored(placed.select("shingle", "set", F.coalesce("component", "key").alias("component")), "placed-postings")
-    groups = placed.groupBy("shingle", "component").agg(F.count("*").alias("members")).groupBy("shingle")
-    groups = groups.agg(F.max_by("component", "members").alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    groups = stored(groups.select("shingle", "main"), "open-shingles")
-    open_ = placed.join(groups, "shingle")
-    apart = open_.where("component != main").select("shingle", F.col("set").alias("one"), F.col("component").alias("of_one"))
-    rest = apart.join(open_.select("shingle", "set", "component"), "shingle").where((F.col("of_one") != F.col("component")) & possible("one", "set"))
-    rest = rest.select(*ordered("one", "set")).distinct().join(tried, ["a", "b"], "left_anti")
+    def open_pairs(rows: DataFrame, part: str) -> DataFrame:
+        """Pairs with an n-gram in common (shingle, set) that are not connected yet but could be alike."""
+        placed = rows.withColumn("key", F.col("set.key")).join(labels, "key", "left")
+        placed = stored(placed.select("shingle", "set", F.coalesce("component", "key").alias("component")), "placed-postings")
+        groups = placed.groupBy("shingle", "component").agg(F.count("*").alias("members")).groupBy("shingle")
+        groups = groups.agg(F.max_by("component", "members").alias("main"), F.count("*").alias("groups")).where("groups > 1")
+        members = placed.join(stored(groups.select("shingle", "main"), "open-shingles"), "shingle")
+        apart = members.where("component != main").select("shingle", F.col("set").alias("one"), F.col("component").alias("of_one"))
+        met = apart.join(members.select("shingle", "set", "component"), "shingle")
+        return met.where((F.col("of_one") != F.col("component")) & possible("one", "set", part)).select(*ordered("one", "set")).distinct()
+
+    # Two sets share a rare n-gram, and then its few holders show the pair, or all they share is common ones.
+    rest = open_pairs(postings, "common").unionByName(open_pairs(few.join(profiles, "key").select("shingle", whole.alias("set")), "shared"))
+    rest = rest.distinct().join(tried, ["a", "b"], "left_anti")
     more = stored(_linked(stored(rest, "open-pairs"), slices, percent), "open-links")
     if more.limit(1).count():
         labels = connected_components(links.unionByName(more))
