@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storagewatt.session import checkpoint_root
 
+#: Spark's setting to remove an execution's shuffle files as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -17,9 +20,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder, and read back.
 
     Later steps restart from the written rows when executors are lost, and Spark knows
-    the table's real size when it chooses joins.
+    the table's real size when it chooses joins. The shuffle files behind the rows go at
+    once, since nothing reads them again.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/storagewatt-{label}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
