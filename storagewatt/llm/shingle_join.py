@@ -108,7 +108,6 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     own = heads.groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("other")).where("key = other").groupBy("key").agg(F.count("*").alias("own"))
     n = F.col("n")
     partners = sizes.where("n > 0").join(own, "key", "left").where(like.first(n) - F.coalesce("own", F.lit(0)) >= like.needed(n))
-    partners = stored(partners.select("key"), "possible-partners")
 
     def fragments(keys: np.ndarray, sets: list[np.ndarray]) -> tuple:
         cuts = [np.searchsorted(s, np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(64 - FRAGMENTS.bit_length() + 1)) for s in sets]
@@ -117,7 +116,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         n = np.repeat(np.array([len(s) for s in sets], np.int32), FRAGMENTS)
         return np.repeat(keys, FRAGMENTS), n, np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(sets)), np.array(before, np.int32), pa.array(parts, pa.list_(pa.int64()))
 
-    slices = _sets(keyed.join(partners, "key", "left_semi"), width, "key long, n int, fragment int, before int, shingles array<long>", fragments)
+    slices = _sets(keyed.join(partners.select("key"), "key", "left_semi"), width, "key long, n int, fragment int, before int, shingles array<long>", fragments)
     slices = stored(slices, "set-fragments")
 
     each = slices.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("other"))
@@ -128,7 +127,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     shown = F.slice("shingles", F.lit(1), F.greatest(F.lit(0), like.first(n) - F.col("before")))
     heads = slices.select("key", F.explode(shown).alias("shingle")).distinct().join(profiles, "key")
-    common = stored(heads.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "shared-shingles")
+    common = heads.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     of_key = Window.partitionBy("key")
     ranked = heads.join(common, "shingle").select(
         "key", "n", "shared", "shingle", F.row_number().over(of_key.orderBy("holders", "shingle")).alias("place"), F.count("*").over(of_key).alias("all")
@@ -144,7 +143,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     def ordered(a: str, b: str) -> list[Column]:
         return [F.least(f"{a}.key", f"{b}.key").alias("a"), F.greatest(f"{a}.key", f"{b}.key").alias("b")]
 
-    leaders = stored(postings.groupBy("shingle").agg(F.min("set").alias("lead")), "leaders")
+    leaders = postings.groupBy("shingle").agg(F.min("set").alias("lead"))
     tried = postings.join(leaders, "shingle").where((F.col("lead.key") != F.col("set.key")) & possible("lead", "set"))
     tried = stored(tried.select(*ordered("lead", "set")).distinct(), "leader-pairs")
     links = stored(_linked(tried, slices, percent), "leader-links")
@@ -154,8 +153,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     placed = stored(placed.select("shingle", "set", F.coalesce("component", "key").alias("component")), "placed-postings")
     groups = placed.groupBy("shingle", "component").agg(F.count("*").alias("members")).groupBy("shingle")
     groups = groups.agg(F.max_by("component", "members").alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    groups = stored(groups.select("shingle", "main"), "open-shingles")
-    open_ = placed.join(groups, "shingle")
+    open_ = placed.join(groups.select("shingle", "main"), "shingle")
     apart = open_.where("component != main").select("shingle", F.col("set").alias("one"), F.col("component").alias("of_one"))
     rest = apart.join(open_.select("shingle", "set", "component"), "shingle").where((F.col("of_one") != F.col("component")) & possible("one", "set"))
     rest = rest.select(*ordered("one", "set")).distinct()
@@ -165,6 +163,6 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     members = keyed.select("doc_id", "key").join(sizes, "key", "left").join(labels, "key", "left")
     members = stored(members.select("doc_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_shingles"), F.coalesce("component", "key").alias("component")), "members")
-    smallest = stored(members.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id")), "component-ids")
+    smallest = members.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = members.where("n_shingles > 0").join(smallest, "component").select("doc_id", "n_shingles", "component_id")
     return linked.unionByName(members.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
