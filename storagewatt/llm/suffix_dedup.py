@@ -132,7 +132,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                 data, offsets = text_bytes(part)
                 at, text, gram = samples(data, offsets, length)
                 known = np.isin(gram, part.column("grams").flatten().to_numpy())
-                at, text, gram = at[known], text[known], gram[known]
+                at, text = at[known], text[known]
                 before = np.minimum(at - offsets[text], back)
                 after = np.minimum(offsets[text + 1] - at, length)
                 steps = np.arange(-back, length)
@@ -143,7 +143,6 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                     "doc": pa.array(part.column("doc").to_numpy()[text]),
                     "version": pa.array(part.column("version").to_numpy()[text]),
                     "at": pa.array(at - offsets[text]),
-                    "gram": pa.array(gram),
                     "same": pa.array(same.view(np.int64)),
                     "before": pa.array(before.astype(np.int32)),
                     "after": pa.array(after.astype(np.int32)),
@@ -151,9 +150,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                 }
                 yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
-    shape = "doc long, version long, at long, gram long, same long, before int, after int, around binary"
+    shape = "doc long, version long, at long, same long, before int, after int, around binary"
     suffixes = stored(texts.join(held, "doc").select("doc", "version", "text", "grams").mapInArrow(tuples, shape), "suffix-tuples")
-    owners = suffixes.groupBy("same").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.min_by(F.struct("gram", "before", "after", "around"), "doc").alias("tuple"))
+    owners = suffixes.groupBy("same").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.min_by(F.struct("before", "after", "around"), "doc").alias("tuple"))
     owners = stored(owners.select("same", "first", "last", "tuple.*"), "distinct-tuples")
     shards = ceil(owners.count() / SHARD_TUPLES) or 1
 
@@ -162,7 +161,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         numbers = [rows[c].to_numpy() for c in ("before", "after", "first")]
         return pd.DataFrame({"same": rows["same"], "first": rows["first"], "last": rows["last"], "earlier": repeated_before(around, *numbers, length)})
 
-    found = owners.groupBy(F.pmod(F.xxhash64("gram"), F.lit(shards))).applyInPandas(induced, "same long, first long, last long, earlier long")
+    gram = F.substring("around", back + 1, GRAM)
+    found = owners.groupBy(F.pmod(F.xxhash64(gram), F.lit(shards))).applyInPandas(induced, "same long, first long, last long, earlier long")
     found = stored(found.where("earlier != 0 or first < last").drop("last"), "repeated-tuples")
 
     every = F.lit((1 << (back + 1)) - 1)
