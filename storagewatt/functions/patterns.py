@@ -36,7 +36,7 @@ def glob_to_regex(glob: str) -> str:
             out.append(".")
         elif c == "[":
             j = i + 1
-            if j < n and glob[j] in "!^":
+            if j < n and glob[j] == "!":
                 j += 1
             if j < n and glob[j] == "]":
                 j += 1
@@ -46,10 +46,10 @@ def glob_to_regex(glob: str) -> str:
                 out.append(re.escape(c))
             else:
                 body = glob[i + 1 : j]
-                negate = body[:1] in ("!", "^")
+                negate = body.startswith("!")
                 if negate:
                     body = body[1:]
-                body = body.replace("\\", "\\\\").replace("[", "\\[")
+                body = body.replace("\\", "\\\\").replace("[", "\\[").replace("^", "\\^")
                 out.append("[" + ("^" if negate else "") + body + "]")
                 i = j
         else:

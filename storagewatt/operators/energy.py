@@ -33,10 +33,10 @@ def charge_kw(kw: Column) -> Column:
 def site_channel_slots(channel_fields: DataFrame, power_fields: list[str]) -> DataFrame:
     """One row per site with its power channels as an array of (tag, inv_group, dc_input, slot).
 
-    ``slot`` is the 1-based position of the channel's telemetry field in ``power_fields``.
+    ``slot`` is the 1-based position of the channel's telemetry field in ``power_fields``, or null.
     The table has one row per site, so it stays small next to the telemetry.
     """
-    slot = F.array_position(F.array(*[F.lit(f) for f in power_fields]), F.col("field")).cast("int")
+    slot = F.nullif(F.array_position(F.array(*[F.lit(f) for f in power_fields]), F.col("field")), F.lit(0)).cast("int")
     return (
         channel_fields.withColumn("slot", slot)
         .groupBy("site_id")

@@ -237,10 +237,15 @@ def with_effective_intervals(intervals: DataFrame, cadence: DataFrame) -> DataFr
     threshold is a gap and weighs 0 (not capped); otherwise the raw interval.
     """
     median_s = F.coalesce(F.col("median_s"), F.lit(FALLBACK_CADENCE_S))
+
+    def exact_us(seconds: str) -> Column:
+        """Back to whole or half microseconds, which the division to seconds may have missed by a little."""
+        return F.round(F.col(seconds) * F.lit(2.0 * US)) / F.lit(2.0)
+
     thresholds = with_threshold(cadence.select("site_id", median_s.alias("median_s"), "n_intervals")).select(
         "site_id",
-        (F.col("median_s") * F.lit(float(US))).alias("__median_us"),
-        (F.col("threshold_s") * F.lit(float(US))).alias("__threshold_us"),
+        exact_us("median_s").alias("__median_us"),
+        exact_us("threshold_s").alias("__threshold_us"),
         "threshold_s",
     )
     raw = F.col("raw_interval_us")

@@ -13,12 +13,14 @@ column name (a column a file lacks is null in its rows).
 
 Signal values are widened to double (integer columns in one file and floating
 columns in another become one double column). The time column is kept as text,
-in the form the energy jobs parse; a stored timestamp is written out as
-``yyyy-MM-dd HH:mm:ss.SSSSSS`` wall time.
+in the form the energy jobs parse. A stored instant keeps its zone mark; a stored wall
+time is written out as ``yyyy-MM-dd HH:mm:ss.SSSSSS``.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, StructField, StructType, TimestampNTZType, TimestampType
@@ -83,7 +85,7 @@ def read_csv_exports(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
     for row in headers.collect():
         names = parse_header(row["header_line"])
         schema = StructType([StructField(n, StringType()) for n in names])
-        df = spark.read.schema(schema).option("header", True).option("escape", '"').csv(row["files"])
+        df = spark.read.schema(schema).option("header", True).option("escape", '"').csv([unquote(f) for f in row["files"]])
         parts.append(df.withColumn(SOURCE_COLUMN, F.col("_metadata.file_path")))
     return parts
 
@@ -101,7 +103,9 @@ def time_text(df: DataFrame) -> DataFrame:
         raise KeyError(f"export has no {TIME_COLUMN!r} column")
     dtype = df.schema[TIME_COLUMN].dataType
     col = F.col(f"`{TIME_COLUMN}`")
-    if isinstance(dtype, (TimestampType, TimestampNTZType, DateType)):
+    if isinstance(dtype, TimestampType):
+        text = F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    elif isinstance(dtype, (TimestampNTZType, DateType)):
         text = F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     else:
         text = col.cast("string")

@@ -31,11 +31,14 @@ class FleetTables:
 
     def without_files(self, file_filter) -> "FleetTables":
         """The same fleet with the files matching ``file_filter`` (a Column on export_files) left out."""
-        kept = self.export_files.filter(~F.coalesce(file_filter, F.lit(False)))
-        ids = kept.select("file_id")
+        return self.with_files(self.export_files.filter(~F.coalesce(file_filter, F.lit(False))))
+
+    def with_files(self, files: DataFrame) -> "FleetTables":
+        """The same fleet with only the files whose ``file_id`` is in ``files``."""
+        ids = files.select("file_id").distinct()
         return replace(
             self,
-            export_files=kept,
+            export_files=self.export_files.join(ids, "file_id", "left_semi"),
             export_columns=self.export_columns.join(ids, "file_id", "left_semi"),
             telemetry=self.telemetry.join(ids, "file_id", "left_semi"),
         )

@@ -6,10 +6,11 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetbuilder import FleetBuilder, power_tag, soc_tag
 from storagewatt.functions.patterns import glob_to_regex
-from storagewatt.operators import catalog, files, reports, topology
+from storagewatt.operators import catalog, files, reports, timeline, topology
 from storagewatt.plans.fleet import FleetEnergy
 
 
@@ -177,3 +178,15 @@ def test_suffixes_and_globs(spark):
     assert re.match(glob_to_regex("*.p?").replace("\\z", "$"), "x.pq")
     assert not re.match(glob_to_regex("*.p?").replace("\\z", "$"), "x.parquet")
     assert re.match(glob_to_regex("[ab]_*").replace("\\z", "$"), "a_1")
+    assert re.match(glob_to_regex("[^a]_*").replace("\\z", "$"), "^_1")
+    assert not re.match(glob_to_regex("[^a]_*").replace("\\z", "$"), "b_1")
+
+
+def test_interval_of_three_medians_is_no_gap(spark):
+    """170.672 s is a median whose value in seconds does not convert back exactly."""
+    median_us = 170_672_000
+    rows = [(1, None), (1, median_us), (1, 3 * median_us), (1, 3 * median_us + 1)]
+    intervals = spark.createDataFrame(rows, "site_id long, raw_interval_us long")
+    cadence = spark.createDataFrame([(1, median_us / 1e6, 3)], "site_id long, median_s double, n_intervals long")
+    found = timeline.with_effective_intervals(intervals, cadence).orderBy(F.col("raw_interval_us").asc_nulls_first()).collect()
+    assert [r["is_gap"] for r in found] == [False, False, False, True]
