@@ -12,7 +12,9 @@ boilerplate from pairing documents.
 Only connections matter, not every pair inside a group of copies. Documents are first compared
 with one leader per n-gram, the one with the fewest n-grams of its own: copies edited in different
 places are all closest to the original. Then the pairs that are still unconnected are compared,
-all but those that cannot be alike because too many of their n-grams occur nowhere else.
+all but those that cannot be alike. Each fragment is cut into cells, and a pair shares at most the
+smaller count of each cell, n-grams that occur nowhere else left out. Copies edited in different
+places lack different n-grams, so their counts differ in many cells.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from storagewatt.llm.tables import stored
 from storagewatt.llm.texts import text_bytes, text_slices, word_shingles
 
 FRAGMENTS = 8
+#: Cells of each fragment.
+CELLS = 2
 
 
 class Likeness:
@@ -109,24 +113,31 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     n = F.col("n")
     partners = sizes.where("n > 0").join(own, "key", "left").where(like.first(n) - F.coalesce("own", F.lit(0)) >= like.needed(n))
 
+    bits = (FRAGMENTS * CELLS).bit_length() - 1
+
     def fragments(keys: np.ndarray, sets: list[np.ndarray]) -> tuple:
+        counts = [c for s in sets for c in np.bincount((s >> np.uint64(64 - bits)).astype(np.int64), minlength=FRAGMENTS * CELLS).reshape(FRAGMENTS, CELLS)]
         cuts = [np.searchsorted(s, np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(64 - FRAGMENTS.bit_length() + 1)) for s in sets]
         parts = [p.view(np.int64) for s, c in zip(sets, cuts, strict=True) for p in np.split(s, c)]
         before = [b for c in cuts for b in (0, *c)]
         n = np.repeat(np.array([len(s) for s in sets], np.int32), FRAGMENTS)
-        return np.repeat(keys, FRAGMENTS), n, np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(sets)), np.array(before, np.int32), pa.array(parts, pa.list_(pa.int64()))
+        return np.repeat(keys, FRAGMENTS), n, np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(sets)), np.array(before, np.int32), pa.array(counts, pa.list_(pa.int32())), pa.array(parts, pa.list_(pa.int64()))
 
-    slices = _sets(keyed.join(partners.select("key"), "key", "left_semi"), width, "key long, n int, fragment int, before int, shingles array<long>", fragments)
+    slices = _sets(keyed.join(partners.select("key"), "key", "left_semi"), width, "key long, n int, fragment int, before int, cells array<int>, shingles array<long>", fragments)
     slices = stored(slices, "set-fragments")
 
     each = slices.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("other"))
-    alone = each.where("key = other").groupBy("key").agg(F.count("*").cast("int").alias("alone"))
-    shared = n - F.coalesce("alone", F.lit(0))
-    profiles = slices.select("key", "n").distinct().join(alone, "key", "left").select("key", "n", shared.alias("shared"))
+    cell = F.shiftrightunsigned("shingle", 64 - bits)
+    alone = each.where("key = other").groupBy("key", F.floor(cell / CELLS).cast("int").alias("fragment"))
+    alone = alone.agg(F.array(*(F.count_if(cell % CELLS == i).cast("int") for i in range(CELLS))).alias("alone"))
+    held = F.when(F.col("alone").isNull(), F.col("cells")).otherwise(F.zip_with("cells", "alone", lambda all_, own_: all_ - own_))
+    profiles = slices.select("key", "n", "fragment", "cells").join(alone, ["key", "fragment"], "left").groupBy("key", "n")
+    profiles = profiles.agg(F.flatten(F.sort_array(F.collect_set(F.struct("fragment", held.alias("held"))))["held"]).alias("cells"))
+    profiles = profiles.withColumn("shared", F.aggregate("cells", F.lit(0), lambda sum_, c: sum_ + c))
     profiles = stored(profiles.where(100 * F.col("shared") >= percent * n), "set-profiles")
 
     shown = F.slice("shingles", F.lit(1), F.greatest(F.lit(0), like.first(n) - F.col("before")))
-    heads = slices.select("key", F.explode(shown).alias("shingle")).distinct().join(profiles, "key")
+    heads = slices.select("key", F.explode(shown).alias("shingle")).distinct().join(profiles.drop("cells"), "key")
     common = heads.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     of_key = Window.partitionBy("key")
     ranked = heads.join(common, "shingle").select(
@@ -135,9 +146,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     postings = ranked.where(F.col("place") <= F.col("all") - like.needed(n) + 1)
     postings = stored(postings.select("shingle", F.struct((n - F.col("shared")).alias("alone"), "key", "n", "shared").alias("set")), "postings")
 
-    def possible(a: str, b: str) -> Column:
-        """Whether two sets could be alike if they had all of their non-unique n-grams in common."""
-        most = F.least(f"{a}.shared", f"{b}.shared")
+    def possible(a: str, b: str, most: Column | None = None) -> Column:
+        """Whether two sets could be alike if they shared ``most`` n-grams, or all that are not unique to one."""
+        most = F.least(f"{a}.shared", f"{b}.shared") if most is None else most
         return 100 * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
 
     def ordered(a: str, b: str) -> list[Column]:
@@ -154,8 +165,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     groups = placed.groupBy("shingle", "component").agg(F.count("*").alias("members")).groupBy("shingle")
     groups = groups.agg(F.max_by("component", "members").alias("main"), F.count("*").alias("groups")).where("groups > 1")
     open_ = placed.join(groups.select("shingle", "main"), "shingle")
-    apart = open_.where("component != main").select("shingle", F.col("set").alias("one"), F.col("component").alias("of_one"))
-    rest = apart.join(open_.select("shingle", "set", "component"), "shingle").where((F.col("of_one") != F.col("component")) & possible("one", "set"))
+    open_ = open_.join(profiles.select(F.col("key").alias("of"), "cells"), F.col("set.key") == F.col("of")).drop("of")
+    open_ = stored(open_, "open-postings")
+    apart = open_.where("component != main").select("shingle", F.col("set").alias("one"), F.col("component").alias("of_one"), F.col("cells").alias("of_cells"))
+    in_cells = sum((F.least(F.get("of_cells", F.lit(i)), F.get("cells", F.lit(i))) for i in range(FRAGMENTS * CELLS)), F.lit(0))
+    rest = apart.join(open_.drop("main"), "shingle")
+    rest = rest.where((F.col("of_one") != F.col("component")) & possible("one", "set") & possible("one", "set", in_cells))
     rest = rest.select(*ordered("one", "set")).distinct()
     more = stored(_linked(stored(rest, "open-pairs"), slices, percent), "open-links")
     if more.limit(1).count():
