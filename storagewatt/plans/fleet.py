@@ -11,8 +11,9 @@ Stages, in the order a run meets them:
 5. site validation, from the same collapsed table plus topology and file list,
    applied last: only sites that pass keep their rows.
 
-Per-site tables (one row per site at most) are broadcast when the site count is
-under ``broadcast_site_limit``; above it they join by shuffle.
+Per-site tables of a few numbers are broadcast when the site count is under
+``broadcast_site_limit``, and the sites' channel lists when their text is under
+``CHANNEL_BROADCAST_BYTES``; above that they join by shuffle.
 """
 
 from __future__ import annotations
@@ -29,6 +30,11 @@ from storagewatt.operators import energy, files, reports, timeline, topology
 from storagewatt.session import checkpoint_root
 from storagewatt.sources.tables import FleetTables
 
+# Most bytes of channel lists that are sent to every executor.
+CHANNEL_BROADCAST_BYTES = 64 << 20
+# Rows without a placed instant are dealt over this many groups per site.
+UNPLACED_GROUPS = 1024
+
 # Status values of site validation, in the order they are checked.
 STATUS_NO_FILES = "no_files"
 STATUS_NO_POWER = "no_power_columns"
@@ -44,7 +50,8 @@ class FleetFacts:
     * ``site_count`` decides whether per-site tables are broadcast;
     * ``zones`` are the zone ids in use (at most ``MAX_LITERAL_ZONES + 1`` are kept);
     * ``power_fields`` are the telemetry columns holding any power tag, so the
-      scan reads only those (bounded by the telemetry width).
+      scan reads only those (bounded by the telemetry width);
+    * ``channel_bytes`` is about the size of all sites' channel lists.
 
     Facts of a whole fleet stay valid for any part of it, so incremental runs
     compute them once.
@@ -53,6 +60,7 @@ class FleetFacts:
     site_count: int
     zones: list[str]
     power_fields: list[str]
+    channel_bytes: int
 
     @staticmethod
     def of(tables: FleetTables, grammar: TagGrammar = TagGrammar()) -> "FleetFacts":
@@ -62,8 +70,13 @@ class FleetFacts:
         ).first()
         known = set(tables.signal_fields())
         tags = topology.site_tags(tables.export_columns, tables.export_files)
-        fields = [r["field"] for r in tags.filter(grammar.is_power_tag(F.col("tag"))).select("field").distinct().collect()]
-        return FleetFacts(int(row["n"]), list(row["zones"] or []), sorted(f for f in fields if f in known))
+        # Each channel takes its tag, its group and some 40 bytes of numbers and offsets.
+        power = tags.filter(grammar.is_power_tag(F.col("tag"))).agg(
+            F.collect_set("field").alias("fields"), F.sum(2 * F.octet_length("tag") + 40).alias("bytes")
+        ).first()
+        return FleetFacts(
+            int(row["n"]), list(row["zones"] or []), sorted(f for f in power["fields"] if f in known), int(power["bytes"] or 0)
+        )
 
 
 class FleetEnergy:
@@ -76,7 +89,9 @@ class FleetEnergy:
         lenient_local_times: bool = False,
         materialize: bool = True,
         facts: "FleetFacts | None" = None,
+        readings: bool = True,
     ):
+        """``readings=False`` leaves the power columns out, for reports on sample times alone."""
         self.tables = tables
         self.grammar = grammar
         self.bucket_seconds = bucket_seconds
@@ -84,6 +99,7 @@ class FleetEnergy:
         self.lenient_local_times = lenient_local_times
         self.materialize = materialize
         self._facts = facts
+        self.readings = readings
 
     # ---- sizing -------------------------------------------------------------
     @cached_property
@@ -128,7 +144,8 @@ class FleetEnergy:
 
     @cached_property
     def channel_slots(self) -> DataFrame:
-        return self.per_site(energy.site_channel_slots(self.channel_fields, self.power_fields))
+        slots = energy.site_channel_slots(self.channel_fields, self.power_fields)
+        return F.broadcast(slots) if self.facts.channel_bytes <= CHANNEL_BROADCAST_BYTES else slots
 
     @cached_property
     def enclosures(self) -> DataFrame:
@@ -146,11 +163,14 @@ class FleetEnergy:
     @cached_property
     def samples(self) -> DataFrame:
         """Parsed telemetry rows with the power fields (keys, time text, readings)."""
-        return self.parsed(self.power_fields)
+        return self.parsed(self.power_fields if self.readings else None)
 
     @cached_property
     def instant_rows(self) -> DataFrame:
-        """All rows collapsed per site and instant; unplaced rows collapse into one null-instant group per site.
+        """All rows collapsed per site and instant; unplaced rows collapse into null-instant groups.
+
+        A site's unplaced rows are dealt over many groups, so a logger that writes only
+        junk times does not fill one task.
 
         Each power field holds the instant's reading: the largest present value, NaN
         counted as missing.
@@ -159,9 +179,10 @@ class FleetEnergy:
         spark = self.tables.telemetry.sparkSession
         # Rows repeated at one instant carry equal readings; where one of them lacks
         # the reading (null or NaN) the present reading is kept.
-        values = [F.max(energy.clean_kw(F.col(c))).alias(c) for c in self.power_fields]
+        values = [F.max(energy.clean_kw(F.col(c))).alias(c) for c in (self.power_fields if self.readings else [])]
+        unplaced = F.pmod(F.xxhash64("file_id", "row_no"), F.lit(UNPLACED_GROUPS))
         collapsed = (
-            self.samples.withColumn("bucket", F.floor(F.col("ts_us") / F.lit(bucket_us)))
+            self.samples.withColumn("bucket", F.coalesce(F.floor(F.col("ts_us") / F.lit(bucket_us)), unplaced))
             .repartition("site_id", "bucket")
             .groupBy("site_id", "bucket", "ts_us", "day")
             .agg(
@@ -234,11 +255,10 @@ class FleetEnergy:
     def intervals(self) -> DataFrame:
         """The per-site clock: each instant with the time since the site's previous one.
 
-        Cadence and time weights both read it, so it is checkpointed as the second
-        stage boundary.
+        Cadence and time weights both read it. The collapsed rows are already partitioned
+        for its window, so computing it twice costs less than storing all readings again.
         """
-        clock = timeline.with_raw_intervals(self.instants)
-        return clock.checkpoint(eager=True) if self.materialize else clock
+        return timeline.with_raw_intervals(self.instants)
 
     @cached_property
     def site_cadence(self) -> DataFrame:

@@ -21,6 +21,11 @@ def fleet(spark: SparkSession, tables_dir: str) -> FleetEnergy:
     return FleetEnergy(read_fleet_tables(spark, tables_dir))
 
 
+def fleet_times(spark: SparkSession, tables_dir: str) -> FleetEnergy:
+    """The plan without power readings, for reports on sample times alone."""
+    return FleetEnergy(read_fleet_tables(spark, tables_dir), readings=False)
+
+
 # ---- topology ----------------------------------------------------------------------
 def power_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet(spark, tables_dir).power_channels
@@ -118,39 +123,39 @@ def ambiguous_local_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def site_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet(spark, tables_dir).site_validation
+    return fleet_times(spark, tables_dir).site_validation
 
 
 def sample_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = fleet(spark, tables_dir)
+    f = fleet_times(spark, tables_dir)
     return f.only_ok(timeline.sample_intervals(f.intervals))
 
 
 def median_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet(spark, tables_dir).cadence
+    return fleet_times(spark, tables_dir).cadence
 
 
 def approx_median_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = fleet(spark, tables_dir)
+    f = fleet_times(spark, tables_dir)
     return timeline.approx_median_cadence(f.intervals, f.ok_sites)
 
 
 def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = fleet(spark, tables_dir)
+    f = fleet_times(spark, tables_dir)
     return f.only_ok(timeline.gap_report(f.effective))
 
 
 def effective_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = fleet(spark, tables_dir)
+    f = fleet_times(spark, tables_dir)
     return f.only_ok(timeline.effective_intervals(f.effective))
 
 
 def daily_integrated_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet(spark, tables_dir).daily_hours
+    return fleet_times(spark, tables_dir).daily_hours
 
 
 def daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = fleet(spark, tables_dir)
+    f = fleet_times(spark, tables_dir)
     return timeline.daily_coverage(f.daily_hours, f.per_site(f.tables.sites))
 
 
