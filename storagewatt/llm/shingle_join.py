@@ -123,7 +123,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         n = np.repeat(np.array([len(s) for s in sets], np.int32), FRAGMENTS)
         return np.repeat(keys, FRAGMENTS), n, np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(sets)), np.array(before, np.int32), pa.array(counts, pa.list_(pa.int32())), pa.array(parts, pa.list_(pa.int64()))
 
-    slices = _sets(keyed.join(partners.select("key"), "key", "left_semi"), width, "key long, n int, fragment int, before int, cells array<int>, shingles array<long>", fragments)
+    texts = keyed.where("text is not null").select("key", "text").dropDuplicates(["key"])
+    slices = _sets(texts.join(partners.select("key"), "key", "left_semi"), width, "key long, n int, fragment int, before int, cells array<int>, shingles array<long>", fragments)
     slices = stored(slices, "set-fragments")
 
     each = slices.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("other"))
