@@ -19,6 +19,7 @@ from storagewatt.llm.tables import stored
 from storagewatt.llm.texts import LOWER, RangeHasher, text_bytes, text_slices, word_bounds
 
 #: Runs that are compared: how many sentences, and how many words they need together. Shorter ones repeat by chance.
+#: Where the most sentences named here hold too few words, as in lists and verse, runs go on until they have enough.
 SPANS = ((3, 12), (2, 24), (1, 40))
 SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?"))
 
@@ -44,12 +45,28 @@ class Sentences:
         self.text = np.searchsorted(edges, self.first, side="right") - 1
         self.hasher = RangeHasher(RangeHasher.of_bytes(LOWER[data]).ranges(starts, ends))
 
-    def runs(self, length: int, words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash and first sentence of each run of ``length`` sentences of one text holding ``words`` words."""
-        i = np.arange(max(0, len(self.first) - length + 1))
-        j = i + length - 1
-        i = i[(self.text[i] == self.text[j]) & (self.after[j] - self.first[i] >= words)]
-        return self.hasher.ranges(self.first[i], self.after[i + length - 1]).view(np.int64), i
+    def runs(self, spans: tuple[tuple[int, int], ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, first sentence and end of each run to compare, by first sentence. No run crosses a text's border.
+
+        These are the runs of ``spans``. The longest span's words can also take more sentences:
+        then the shortest such run from each sentence on counts, and the shortest up to each
+        sentence. Together they cover all of a shared passage that has the words, to its last line.
+        """
+        n = len(self.first)
+        each = np.arange(n)
+        pairs = [(each[: max(0, n - length + 1)], each[length - 1 :], words) for length, words in spans]
+        most, words = max(spans)
+        until = np.searchsorted(self.after, self.first + words)
+        since = np.searchsorted(self.first, self.after - words, side="right") - 1
+        for i, j in ((each, until), (since, each)):
+            longer = (i >= 0) & (j < n) & (j - i >= most)
+            pairs.append((i[longer], j[longer], words))
+        found = []
+        for i, j, words in pairs:
+            whole = (self.text[i] == self.text[j]) & (self.after[j] - self.first[i] >= words)
+            found.append(i[whole] * (n + 1) + j[whole] + 1)
+        i, end = np.divmod(np.unique(np.concatenate(found)), n + 1)
+        return self.hasher.ranges(self.first[i], self.after[end - 1]).view(np.int64), i, end
 
 
 def _key(docs: DataFrame):
@@ -72,9 +89,8 @@ def remove_repeated_passages(docs: DataFrame, spans: tuple[tuple[int, int], ...]
             done = 0
             for part in text_slices(batch):
                 sentences = Sentences(*text_bytes(part))
-                for length, words in spans:
-                    run, i = sentences.runs(length, words)
-                    yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(ids[done:][sentences.text[i]])], ["run", "key"])
+                run, i, _ = sentences.runs(spans)
+                yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(ids[done:][sentences.text[i]])], ["run", "key"])
                 done += part.num_rows
 
     keyed = docs.select(_key(docs).alias("key"), "text")
@@ -96,18 +112,17 @@ def remove_repeated_passages(docs: DataFrame, spans: tuple[tuple[int, int], ...]
                 owner = np.repeat(np.arange(part.num_rows), np.diff(repeated.offsets.to_numpy()) if repeated.null_count < len(repeated) else 0)
                 listed = repeated.flatten().to_numpy().view(np.int64)
                 gone = np.zeros(len(s.first) + 1, np.int64)
-                for length, words in spans:
-                    run, i = s.runs(length, words)
-                    text = s.text[i]
-                    pairs = np.concatenate([np.stack([owner, listed], 1), np.stack([text, run], 1)])
-                    _, code = np.unique(pairs, axis=0, return_inverse=True)
-                    code = code.ravel()
-                    known, own = code[: len(listed)], code[len(listed) :]
-                    again = np.ones(len(own), bool)
-                    again[np.unique(own, return_index=True)[1]] = False
-                    hit = i[np.isin(own, known) | again]
-                    np.add.at(gone, hit, 1)
-                    np.add.at(gone, hit + length, -1)
+                run, i, end = s.runs(spans)
+                text = s.text[i]
+                pairs = np.concatenate([np.stack([owner, listed], 1), np.stack([text, run], 1)])
+                _, code = np.unique(pairs, axis=0, return_inverse=True)
+                code = code.ravel()
+                known, own = code[: len(listed)], code[len(listed) :]
+                again = np.ones(len(own), bool)
+                again[np.unique(own, return_index=True)[1]] = False
+                hit = np.isin(own, known) | again
+                np.add.at(gone, i[hit], 1)
+                np.add.at(gone, end[hit], -1)
                 removed = np.cumsum(gone[:-1]) > 0
                 keep = np.ones(len(data), bool)
                 ends = np.append(s.begin[1:], len(data))

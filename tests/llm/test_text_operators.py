@@ -120,6 +120,19 @@ def test_repeated_passage_stays_in_the_first_document_only(spark, texts):
     assert found[1, "s1"].text == "" and found[7, "s3"].text is None and found[14, "s2"].n_removed == 0
 
 
+def test_repeated_passages_of_short_lines_go_whole(spark):
+    """Lists and verse of one-word sentences, alone, inside other texts and after a long sentence."""
+    rng = random.Random(8)
+    lines = [f"{rng.choice(WORDS)}{k}" for k in range(60)]
+    verse, end = "\n".join(lines), sentence(rng, 14) + " " + ". ".join(lines[:9]) + "."
+    rows = [(1, verse), (2, verse), (3, passage(20) + "\n" + verse + "\n" + passage(21)), (4, passage(22) + " " + end), (5, end + "\n" + passage(23)), (6, "\n".join(lines[:11]))]
+    found = {r.doc_id: r for r in sentence_spans.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].text == verse and found[4].text == rows[3][1] and found[6].text == rows[5][1]
+    assert found[2].text == "" and found[2].n_removed == 60
+    assert found[3].text.split() == (passage(20) + " " + passage(21)).split()
+    assert found[5].text == passage(23)
+
+
 def test_secrets_of_one_owner_are_live_and_masked(spark):
     # These credentials are made up for the test.
     own, example = "Zx81kQ0pLm", "AKIA" + "EXAMPLE0" * 2
