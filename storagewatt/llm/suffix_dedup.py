@@ -13,6 +13,9 @@ moved, and the order of all others follows from theirs:
    known order by that byte, and their common prefixes are those known plus one. Repeated for
    every place the sample can have in a string, this visits all strings of ``length`` bytes.
    Runs of neighbours with so long a common prefix are the repeated strings.
+
+A phrase in many documents with different text around it gives one k-gram more tuples than a
+task should sort. The strings around such samples are written out and matched by Spark's shuffle.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from storagewatt.llm.tables import stored
 from storagewatt.llm.texts import RangeHasher, mix64, text_bytes, text_slices
 
 GRAM = 20
+#: Tuples in a usual shard, and the most that one k-gram may bring into it.
 SHARD_TUPLES = 20_000
 
 
@@ -101,6 +105,24 @@ def repeated_before(around: np.ndarray, before: np.ndarray, after: np.ndarray, f
     return found
 
 
+def matched_strings(tuples: DataFrame, length: int) -> DataFrame:
+    """same, first and earlier (the bits of ``repeated_before``) of the tuples that repeat, without sorting them in one task.
+
+    ``tuples`` must hold all tuples of each of its k-grams.
+    """
+    back = length - GRAM
+    # A sample lies in at least one whole string, so the sequence is never empty.
+    places = F.sequence(F.greatest(F.lit(0), F.lit(length) - F.col("after")), F.col("before"))
+    strings = tuples.select("same", "first", "around", F.explode(places).alias("i"))
+    strings = strings.select("same", "first", "i", F.substring("around", F.lit(back + 1) - F.col("i"), F.lit(length)).alias("string"))
+    least = strings.groupBy("string").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least < most")
+    # Read back from files, this side lets Spark split the join where one string has very many rows.
+    least = stored(least.drop("most"), "crowded-strings")
+    repeated = strings.join(least, "string").where("least < first").select("same", "first", F.expr("shiftleft(1L, i)").alias("earlier"))
+    copied = tuples.where("first < last").select("same", "first", F.lit(0).cast("long").alias("earlier"))
+    return repeated.unionByName(copied).groupBy("same", "first").agg(F.bit_or("earlier").alias("earlier"))
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept_sha256 for every row of ``docs`` (doc_id, text).
 
@@ -161,9 +183,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         numbers = [rows[c].to_numpy() for c in ("before", "after", "first")]
         return pd.DataFrame({"same": rows["same"], "first": rows["first"], "last": rows["last"], "earlier": repeated_before(around, *numbers, length)})
 
-    gram = F.substring("around", back + 1, GRAM)
-    found = owners.groupBy(F.pmod(F.xxhash64(gram), F.lit(shards))).applyInPandas(induced, "same long, first long, last long, earlier long")
-    found = stored(found.where("earlier != 0 or first < last").drop("last"), "repeated-tuples")
+    # With 16 parts to a shard, only a part with a very common k-gram can outgrow a shard.
+    part = F.pmod(F.xxhash64(F.substring("around", back + 1, GRAM)), F.lit(16 * shards))
+    owners = owners.withColumn("part", part)
+    crowded = stored(owners.groupBy("part").count().where(F.col("count") > SHARD_TUPLES).select("part"), "crowded-parts")
+    sortable = owners.join(crowded, "part", "left_anti").groupBy(F.col("part") % shards)
+    found = sortable.applyInPandas(induced, "same long, first long, last long, earlier long").where("earlier != 0 or first < last").drop("last")
+    found = stored(found.unionByName(matched_strings(owners.join(crowded, "part", "left_semi"), length)), "repeated-tuples")
 
     every = F.lit((1 << (back + 1)) - 1)
     hits = suffixes.select("doc", "version", "at", "same", "before", "after").join(found, "same")

@@ -93,7 +93,7 @@ def test_document_groups_equal_all_pairs(spark, texts):
     assert Counter((-1 if r[0] is None else r[0], *r[1:]) for r in got) == Counter(want)
 
 
-def test_repeated_strings_equal_a_byte_scan(spark, texts):
+def byte_scan(texts) -> Counter:
     rows = sorted(((i, t.encode()) for i, t in pairs(texts)), key=lambda r: r[0])
     first: dict[bytes, int] = {}
     for i, data in rows:
@@ -107,8 +107,29 @@ def test_repeated_strings_equal_a_byte_scan(spark, texts):
                 gone[p : p + 50] = True
         kept = bytes(np.frombuffer(data, np.uint8)[~gone])
         want.append((i, len(data), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest()))
+    return Counter(want)
+
+
+def test_repeated_strings_equal_a_byte_scan(spark, texts):
     got = suffix_dedup.remove_repeated_strings(spark.createDataFrame(texts, SCHEMA)).collect()
-    assert Counter((-1 if r[0] is None else r[0], *r[1:]) for r in got) == Counter(want)
+    assert Counter((-1 if r[0] is None else r[0], *r[1:]) for r in got) == byte_scan(texts)
+
+
+def test_a_phrase_in_most_documents_fills_no_task(spark, texts, monkeypatch):
+    """No task sorts all tuples of a very common k-gram, and the result stays that of the byte scan."""
+    rng, sort = random.Random(9), suffix_dedup.repeated_before
+
+    def bounded(around, *rest):
+        assert len(around) < 300
+        return sort(around, *rest)
+
+    monkeypatch.setattr(suffix_dedup, "SHARD_TUPLES", 50)
+    monkeypatch.setattr(suffix_dedup, "repeated_before", bounded)
+    phrase = " all rights to this made-up text are reserved by its authors and their heirs "
+    rows = texts + [(100 + i, sentence(rng) + phrase[: 78 - i % 3] + sentence(rng), "s", "x", 1) for i in range(400)]
+    rows += [(600 + i, *rows[-1 - i][1:]) for i in range(20)]
+    got = suffix_dedup.remove_repeated_strings(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert Counter((-1 if r[0] is None else r[0], *r[1:]) for r in got) == byte_scan(rows)
 
 
 def test_repeated_passage_stays_in_the_first_document_only(spark, texts):
