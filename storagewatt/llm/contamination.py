@@ -15,16 +15,26 @@ from pyspark.sql import functions as F
 from storagewatt.llm.tables import stored
 
 
+#: Letters of scripts written without spaces between words. Each counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
 def _words(text: Column) -> Column:
     """Lower-case words: runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.regexp_replace(F.lower(text), UNSPACED, " $1 "), r"[^\p{L}\p{N}]+"), "")
 
 
-def _with_shingles(rows: DataFrame, width: int) -> DataFrame:
-    """``rows`` with the distinct hashes of every run of ``width`` words of ``text``; fewer words give none."""
+def _runs(width: int) -> Column:
+    """The distinct hashes of every run of ``width`` of the ``words``; null for fewer words."""
     words = F.col("words")
     runs = F.transform(F.sequence(F.lit(1), F.size(words) - (width - 1)), lambda i: F.xxhash64(F.slice(words, i, width)))
-    shingles = F.when(F.size(words) >= width, F.array_distinct(runs))
+    return F.when(F.size(words) >= width, F.array_distinct(runs))
+
+
+def _with_shingles(rows: DataFrame, widths: list[int]) -> DataFrame:
+    """``rows`` with the hashes of the runs of ``text`` that have one of the ``widths``."""
+    none = F.array().cast("array<long>")
+    shingles = _runs(widths[0]) if len(widths) == 1 else F.concat(*(F.coalesce(_runs(w), none) for w in widths))
     return rows.withColumn("words", _words(F.col("text"))).withColumn("shingles", shingles).drop("words")
 
 
@@ -36,25 +46,28 @@ def _each_shingle(rows: DataFrame, *columns: str) -> DataFrame:
 def find_contamination(docs: DataFrame, items: DataFrame, width: int = 5, containment: float = 0.8) -> DataFrame:
     """Pairs (doc_id, item_id) where the document's text holds the share ``containment`` of an item's shingles.
 
-    Columns: doc_id, item_id, n_shingles (of the item), n_shared, containment. Texts that are
-    null, empty or shorter than ``width`` words have no shingles: such items are never found.
-    Repeated rows give one pair. A null doc_id is reported as null. Items of equal text are
+    Columns: doc_id, item_id, n_shingles (of the item), n_shared, containment. An item of fewer
+    than ``width`` words is one shingle, found where all its words stand in a row. Items without
+    words are never found. Repeated rows give one pair. A null doc_id is reported as null. Items of equal text are
     all reported.
     """
-    sized = _with_shingles(items.select("item_id", "text").distinct(), width).where("shingles is not null")
-    sized = stored(sized.select("item_id", "shingles", F.size("shingles").alias("n_shingles")), "item-shingle-sets")
+    sized = items.select("item_id", "text").distinct().withColumn("words", _words(F.col("text"))).where(F.size("words") > 0)
+    shingles = F.coalesce(_runs(width), F.array(F.xxhash64("words")))
+    sized = sized.select("item_id", shingles.alias("shingles"), F.least(F.size("words"), F.lit(width)).alias("width"))
+    sized = stored(sized.withColumn("n_shingles", F.size("shingles")), "item-shingle-sets")
+    widths = sorted({width, *(r["width"] for r in sized.select("width").distinct().collect())})
     largest = F.pow(2, F.floor(F.log2("n_shingles")) + 1) - 1
     misses = F.floor(largest * (1 - containment) + 1e-9).cast("int")
     sketch = sized.select(F.explode(F.slice(F.array_sort("shingles"), F.lit(1), misses + 1)).alias("shingle")).distinct()
     sketch = stored(sketch, "item-sketches")
 
     texts = docs.select(F.xxhash64("text", F.length("text")).alias("text_key"), "text").where("text is not null")
-    held = _each_shingle(_with_shingles(texts, width), "text_key")
+    held = _each_shingle(_with_shingles(texts, widths), "text_key")
     candidates = stored(held.join(sketch, "shingle", "left_semi").select("text_key").distinct(), "contamination-candidates")
 
     again = texts.join(candidates, "text_key", "left_semi")
     item_shingles = stored(_each_shingle(sized, "item_id", "n_shingles"), "item-shingles")
-    shared = _each_shingle(_with_shingles(again, width), "text_key").join(item_shingles, "shingle")
+    shared = _each_shingle(_with_shingles(again, widths), "text_key").join(item_shingles, "shingle")
     counts = shared.groupBy("text_key", "item_id", "n_shingles").agg(F.countDistinct("shingle").alias("n_shared"))
     hits = stored(counts.where(F.col("n_shared") >= F.col("n_shingles") * containment - 1e-9), "contamination-hits")
 

@@ -172,6 +172,13 @@ def test_benchmark_items_are_found_inside_long_texts(spark):
     assert {(r.doc_id, r.item_id, r.containment) for r in found.collect()} == {(1, 2, 1.0), (None, 0, 1.0)}
 
 
+def test_benchmark_items_of_few_words_are_found(spark):
+    items = [(1, "Who built Rome?"), (2, "水为什么会结冰"), (3, "什么"), (4, "?!"), (5, "Rome"), (6, passage(110, 2))]
+    rows = [(1, passage(60) + " who BUILT rome " + passage(61)), (2, "请问水为什么会结冰呢"), (3, "who rome built"), (4, "built Rome"), (5, items[5][1]), (6, "")]
+    found = contamination.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (1, 5), (2, 2), (2, 3), (3, 5), (4, 5), (5, 6)}
+
+
 def test_neighbours_reach_brute_force_recall(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(1500, 16)).astype(np.float32)
