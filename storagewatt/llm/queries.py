@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storagewatt.llm.contamination import find_contamination
+from storagewatt.llm.exact_index import exact_duplicates
+from storagewatt.llm.lexical_search import search
 from storagewatt.llm.neighbours import nearest_neighbours
 from storagewatt.llm.prefix_bpe import round_trip_digests
 from storagewatt.llm.quality import document_statistics, score_quality, train_quality
@@ -21,6 +23,7 @@ from storagewatt.llm.suffix_dedup import remove_repeated_strings
 from storagewatt.llm.tables import read_table, stored
 from storagewatt.llm.token_counts import count_tokens
 from storagewatt.llm.toxicity import score_toxicity, train_toxicity
+from storagewatt.llm.whitening import fit_whitening, quantised, whiten
 
 
 def _vocabulary(name: str) -> str:
@@ -103,3 +106,32 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document when strings of 50 bytes that an earlier document holds go."""
     return remove_repeated_strings(read_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on up to 16 leading components, scaled to variance 1, one row per component."""
+    rows = quantised(read_table(spark, folder, "embeddings"))
+    model = fit_whitening(rows, components=16)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(e)) for e in model.explained])
+    return whiten(rows, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(explained, F.col("at") + 1).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays for every text that several documents hold."""
+    groups = exact_duplicates(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share the most telling words with each benchmark item."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=20)
