@@ -1,9 +1,9 @@
-"""Exact duplicates of texts, found through an index of live digests that can grow and shrink.
+"""Exact duplicates of texts, found through an index of live texts that can grow and shrink.
 
-The index is dealt over shards by digest. A shard holds a cuckoo filter and the digests
-behind it. The filter answers for most new texts that nothing like them is known. What it
-does find is looked up among the shard's digests, and the texts of repeated digests are
-then compared as a whole. A filter that overflows is built anew, larger, from the digests.
+The index is dealt over shards by the texts' digests. A shard holds a cuckoo filter and the
+texts behind it. The filter answers for most new texts that nothing like them is known.
+What it does find is looked up among the shard's texts and compared with them as a whole.
+A filter that overflows is built anew, larger, from the shard's digests.
 
 Texts are equal when they are identical after replacing each run of ASCII white space by
 one space. A null text counts as an empty one.
@@ -16,15 +16,15 @@ from dataclasses import dataclass
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storagewatt.llm.tables import stored
 
-SHARD_DIGESTS = 100_000
-STATE = "shard long, marks binary, digests array<binary>, counts array<long>, repeated array<binary>"
-#: A digest held by at least one in this many rows is joined by broadcast, so there are no more such digests.
-HOT_SHARE = 2048
+#: About the bytes of text in one shard, and the most that a task holds back to merge equal texts.
+SHARD_BYTES, MERGE_BYTES = 32 << 20, 16 << 20
+STATE = "shard long, marks binary, digest binary, text string, n long, repeated boolean"
 
 
 class CuckooFilter:
@@ -89,93 +89,112 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def with_digests(docs: DataFrame) -> DataFrame:
-    """doc_id and digest (SHA-256 of the normalised text in UTF-8) of every row."""
-    return docs.select("doc_id", F.unhex(F.sha2(normalised(F.col("text")).cast("binary"), 256)).alias("digest"))
+def merged_texts(docs: DataFrame) -> DataFrame:
+    """digest, text, ids and bytes of the normalised texts, with equal texts of one task mostly merged.
 
+    So a text that a third of all documents share travels on as a few rows. ``digest`` is the
+    SHA-256 of the text in UTF-8.
+    """
 
-def _counted(digests: DataFrame) -> DataFrame:
-    """digest and n, added up within each task, so a frequent digest leaves a task as one row."""
+    def rows(held: dict[bytes, tuple[str, list]]) -> pa.RecordBatch:
+        texts = [text for text, _ in held.values()]
+        columns = [pa.array(list(held), pa.binary()), pa.array(texts, pa.string()), pa.array([i for _, i in held.values()], pa.list_(pa.int64())), pc.binary_length(pa.array(texts, pa.large_string()))]
+        return pa.RecordBatch.from_arrays(columns, ["digest", "text", "ids", "bytes"])
 
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[bytes, int] = {}
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[bytes, tuple[str, list]] = {}
+        size = 0
         for batch in batches:
-            for digest in batch.column("digest").to_pylist():
-                counts[digest] = counts.get(digest, 0) + 1
-            if len(counts) > SHARD_DIGESTS:
-                yield pa.RecordBatch.from_pydict({"digest": list(counts), "n": list(counts.values())})
-                counts = {}
-        if counts:
-            yield pa.RecordBatch.from_pydict({"digest": list(counts), "n": list(counts.values())})
-
-    return digests.select("digest").mapInArrow(added, "digest binary, n long")
+            for n, digest in enumerate(batch.column("digest").to_pylist()):
+                if digest not in held:
+                    text = batch.column("text")[n].as_py()
+                    held[digest] = (text, [])
+                    size += len(text)
+                held[digest][1].append(batch.column("doc_id")[n].as_py())
+                if size > MERGE_BYTES:
+                    yield rows(held)
+                    held, size = {}, 0
+        if held:
+            yield rows(held)
+
+    texts = docs.select(F.col("doc_id").cast("long"), normalised(F.col("text")).alias("text"))
+    texts = texts.withColumn("digest", F.unhex(F.sha2(F.col("text").cast("binary"), 256)))
+    return texts.mapInArrow(merged, "digest binary, text string, ids array<long>, bytes long")
 
 
 def _changed(state: pa.Table, changes: pa.Table) -> pa.Table:
-    """A shard's new state. ``repeated`` lists the digests that were live when another text with them came."""
+    """A shard's new rows: one per live text, and one with the filter's marks.
+
+    ``repeated`` marks the texts that were live when another row brought them.
+    """
     shard = (state if state.num_rows else changes).column("shard")[0].as_py()
-    held = state.to_pylist()[0] if state.num_rows else {"marks": None, "digests": [], "counts": []}
-    live = dict(zip(held["digests"], held["counts"], strict=True))
-    marks = CuckooFilter(held["marks"])
+    marks = CuckooFilter(next((m for m in state.column("marks").to_pylist() if m), None))
+    state = state.filter(pc.is_valid(state.column("digest")))
+    rows = pa.concat_tables([state.select(["digest", "text", "n"]), changes.select(["digest", "text", "n"])])
+    texts = rows.column("text")
+    live: dict[bytes, list[int]] = {}  # where a text lies in ``rows``, and how many documents hold it
     repeated = set()
-    for digest, n in zip(changes.column("digest").to_pylist(), changes.column("n").to_pylist(), strict=True):
+    for at, (digest, n) in enumerate(zip(rows.column("digest").to_pylist(), rows.column("n").to_pylist(), strict=True)):
+        if at < state.num_rows:
+            live[digest] = [at, n]
+            continue
         known = digest in marks and digest in live
-        if n > 0:
-            if known or n > 1:
-                repeated.add(digest)
-            live[digest] = live.get(digest, 0) + n
-            if not known and not marks.add(digest):
+        if known and texts[at] != texts[live[digest][0]]:
+            raise ValueError("two different texts have one SHA-256 digest")
+        if known:
+            live[digest][1] += n
+        elif n > 0:
+            live[digest] = [at, n]
+            if not marks.add(digest):
                 marks = CuckooFilter.holding(live, 2 * (marks.mask + 1))
-        elif known:
-            live[digest] += n
-            if live[digest] <= 0:
-                del live[digest]
-                marks.remove(digest)
-    row = {"shard": shard, "marks": bytes(marks.marks), "digests": list(live), "counts": list(live.values()), "repeated": sorted(repeated)}
-    types = [pa.int64(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.binary())]
-    return pa.table({name: pa.array([value], kind) for (name, value), kind in zip(row.items(), types, strict=True)})
+        if n > 1 or known and n > 0:
+            repeated.add(digest)
+        if known and live[digest][1] <= 0:
+            del live[digest]
+            marks.remove(digest)
+    kept = rows.take(pa.array([at for at, _ in live.values()], pa.int64()))
+    columns = {
+        "shard": pa.array([shard] * (len(live) + 1), pa.int64()),
+        "marks": pa.array([None] * len(live) + [bytes(marks.marks)], pa.binary()),
+        "digest": pa.chunked_array([*kept.column("digest").chunks, pa.nulls(1, pa.binary())]),
+        "text": pa.chunked_array([*kept.column("text").chunks, pa.nulls(1, pa.string())]),
+        "n": pa.array([n for _, n in live.values()] + [None], pa.int64()),
+        "repeated": pa.array([digest in repeated for digest in live] + [None], pa.bool_()),
+    }
+    return pa.table(columns)
 
 
 @dataclass(frozen=True)
 class ExactIndex:
-    """Live digests of a collection. Each change gives a new index; the old one stays as it was.
+    """Live texts of a collection. Each change gives a new index; the old one stays as it was.
 
-    ``state`` has one row per shard. The number of shards is fixed, so build a new index when
-    the collection has grown tenfold.
+    The number of shards is fixed, so build a new index when the collection has grown tenfold.
     """
 
     state: DataFrame
     shards: int
 
     @classmethod
-    def empty(cls, spark, expected_rows: int) -> ExactIndex:
-        return cls(spark.createDataFrame([], STATE), max(1, ceil(expected_rows / SHARD_DIGESTS)))
+    def empty(cls, spark: SparkSession, expected_bytes: int) -> ExactIndex:
+        return cls(spark.createDataFrame([], STATE), max(1, ceil(expected_bytes / SHARD_BYTES)))
 
-    def _with(self, digests: DataFrame, sign: int) -> ExactIndex:
+    def _with(self, texts: DataFrame, sign: int) -> ExactIndex:
         shard = F.pmod(F.xxhash64("digest"), F.lit(self.shards))
-        changes = _counted(digests).select(shard.alias("shard"), "digest", (F.col("n") * sign).alias("n"))
+        changes = texts.select(shard.alias("shard"), "digest", "text", (F.size("ids") * sign).cast("long").alias("n"))
         state = self.state.groupBy("shard").cogroup(changes.groupBy("shard")).applyInArrow(_changed, STATE)
-        return ExactIndex(stored(state, "digest-index"), self.shards)
+        return ExactIndex(stored(state, "text-index"), self.shards)
 
-    def insert(self, digests: DataFrame) -> ExactIndex:
-        """The index with all rows of ``digests`` entered."""
-        return self._with(digests, 1)
+    def insert(self, texts: DataFrame) -> ExactIndex:
+        """The index with all ``merged_texts`` rows entered."""
+        return self._with(texts, 1)
 
-    def delete(self, digests: DataFrame) -> ExactIndex:
-        """The index without the rows of ``digests``; those that are not live change nothing."""
-        return self._with(digests, -1)
+    def delete(self, texts: DataFrame) -> ExactIndex:
+        """The index without the ``merged_texts`` rows; those that are not live change nothing."""
+        return self._with(texts, -1)
 
     def repeated(self) -> DataFrame:
-        """The digests that were live already when the last insertion brought them."""
-        return self.state.select(F.explode("repeated").alias("digest"))
-
-
-def duplicate_groups(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """digest, keep_id and group_size of every text that several rows hold, by comparing whole texts."""
-    texts = docs.select("doc_id", normalised(F.col("text")).alias("text"))
-    texts = texts.withColumn("digest", F.unhex(F.sha2(F.col("text").cast("binary"), 256))).join(repeated, "digest", "left_semi")
-    groups = texts.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return groups.where("group_size > 1").drop("text")
+        """Digests of the texts that were live already when the last insertion brought them."""
+        return self.state.where("repeated").select("digest")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -184,13 +203,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Rows that repeat an id stay repeated. Rows without an id count in ``group_size``, and
     ``keep_id`` is null if no row of the group has one.
     """
-    docs = docs.select("doc_id", "text")
-    digests = stored(with_digests(docs), "digests")
-    total = digests.count()
-    index = ExactIndex.empty(docs.sparkSession, total).insert(digests)
-    groups = stored(duplicate_groups(docs, stored(index.repeated(), "repeated-digests")), "duplicate-groups")
-    is_hot = F.col("group_size") * HOT_SHARE >= total
-    hot = digests.join(F.broadcast(groups.where(is_hot)), "digest", "left")
-    others = hot.where("group_size is null").select("doc_id", "digest").join(groups.where(~is_hot), "digest", "left")
-    others = others.withColumns({"keep_id": F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")), "group_size": F.coalesce("group_size", F.lit(1))})
-    return hot.where("group_size is not null").unionByName(others)
+    texts = stored(merged_texts(docs.select("doc_id", "text")), "merged-texts")
+    size = texts.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    repeated = ExactIndex.empty(docs.sparkSession, size).insert(texts).repeated()
+    members = texts.select("digest", "ids")
+    groups = members.join(repeated, "digest", "left_semi").groupBy("digest")
+    groups = groups.agg(F.min(F.array_min("ids")).alias("keep_id"), F.sum(F.size("ids")).alias("group_size"))
+    return members.join(groups, "digest", "left").select(
+        F.explode("ids").alias("doc_id"),
+        "digest",
+        F.when(F.col("group_size").isNull(), F.array_min("ids")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    )

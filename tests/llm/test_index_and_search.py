@@ -103,10 +103,9 @@ def test_exact_duplicates_equal_grouping_by_text(spark, texts):
 
 def test_index_finds_repeats_of_live_texts_only(spark, texts):
     df = spark.createDataFrame(texts, "doc_id long, text string, digest string")
-    digests = exact_index.with_digests(df)
-    whole = exact_index.ExactIndex.empty(spark, 250_000).insert(digests)
-    emptied = whole.delete(digests.where("doc_id < 900"))
-    again = emptied.insert(digests.where("doc_id % 2 = 0"))
+    whole = exact_index.ExactIndex.empty(spark, 3 * exact_index.SHARD_BYTES).insert(exact_index.merged_texts(df))
+    emptied = whole.delete(exact_index.merged_texts(df.where("doc_id < 900")))
+    again = emptied.insert(exact_index.merged_texts(df.where("doc_id % 2 = 0")))
     live = {brute_digest(t) for i, t, _ in texts if i >= 900}
     times = Counter(brute_digest(t) for i, t, _ in texts if i % 2 == 0)
     want = {d for d, n in times.items() if d in live or n > 1}
