@@ -31,6 +31,11 @@ def ntz_to_micros(col_name: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), F.col(col_name))
 
 
+def micros_to_ntz(micros: Column) -> Column:
+    """The UTC wall time, as ``timestamp_ntz``, of microseconds since the epoch."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
+
+
 # Zone ids written out as literals in zone conversions, at most; beyond it the
 # zone is read from the column on every row.
 MAX_LITERAL_ZONES = 64

@@ -1,148 +1,244 @@
-"""Reading raw logger exports: CSV and Parquet files whose headers drift between files.
-
-Every export is one wide table: a ``Timestamp`` column and one column per signal
-tag. Files of one site differ in column order and in which columns they carry,
-so files are read in groups that share a header, and the groups are combined by
-column name (a column a file lacks is null in its rows).
-
-* CSV: one pass over the text finds each file's first line (its header); files
-  with the same header are read together with that header as the schema.
-* Parquet: Spark's own footer merge (a distributed job) unions the file schemas.
-  A stored, named datetime index is an ordinary column there; an unnamed pandas
-  index (``__index_level_0__``) is dropped.
-
-Signal values are widened to double (integer columns in one file and floating
-columns in another become one double column). The time column is kept as text,
-in the form the energy jobs parse. A stored instant keeps its zone mark; a stored wall
-time is written out as ``yyyy-MM-dd HH:mm:ss.SSSSSS``.
+"""Reading raw logger exports: CSV and Parquet files whose headers and number types drift.
+
+Every export is one wide table: a time column and one column per signal tag. Files
+differ in column order, in which columns they carry and in how numbers are stored.
+
+Paths, folders and patterns are resolved first. Then the driver reads the header of each
+file, a few KB from its start (CSV) or its footer (Parquet), with many files at a time.
+The headers decide how few scans suffice for the data:
+
+* CSV: one scan reads all files by column position, and each row picks its values by
+  the positions in its own file's header;
+* Parquet: one scan per set of files whose column types agree.
+
+Signals become doubles. The time column becomes text in the form the energy jobs parse:
+a stored instant is written in UTC with a ``Z``, a stored wall time without a zone mark.
 """
 
 from __future__ import annotations
 
+import csv
+import re
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from storagewatt.functions.timeparse import micros_to_ntz
 from storagewatt.operators.files import SUPPORTED_SUFFIXES
 
 TIME_COLUMN = "Timestamp"
 SOURCE_COLUMN = "source_path"
-PANDAS_INDEX = "__index_level_0__"
-
+# What pandas calls a stored index that has no name.
+UNNAMED_INDEX = "__index_level_0__"
+# Files whose paths or headers are looked up at the same time.
+LOOKUPS = 32
+# Up to this many files, their ids and header positions (a few hundred bytes each) are sent to every executor.
+BROADCAST_FILES = 100_000
+NANOS_CONF = "spark.sql.legacy.parquet.nanosAsLong"
 
-def path_suffix(path: str) -> str:
-    """Lower-cased text from the last '.' of the last path component ('' if none)."""
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    return name[name.rfind(".") :].lower() if "." in name else ""
 
+@dataclass(frozen=True)
+class Header:
+    """Column names of one export in order, and for Parquet the type to read each with.
 
-def split_by_format(paths: list[str]) -> dict[str, list[str]]:
-    """Paths by format; unsupported suffixes and an empty list are errors, as the loader refuses them."""
-    if not paths:
-        raise FileNotFoundError("no export files to load")
-    out: dict[str, list[str]] = {"csv": [], "parquet": []}
-    for p in paths:
-        fmt = SUPPORTED_SUFFIXES.get(path_suffix(p))
-        if fmt is None:
-            raise ValueError(f"unsupported export file suffix {path_suffix(p)!r}: {p}")
-        out[fmt].append(p)
-    return out
+    A type is a Spark type name, ``nanos_utc`` or ``nanos_wall`` for time in nanoseconds, or
+    None for a column that holds no single value.
+    """
 
+    format: str
+    names: tuple[str, ...]
+    types: tuple[str | None, ...] = ()
 
-def parse_header(line: str) -> list[str]:
-    """Column names of a CSV header line (comma separated, double quotes allowed)."""
-    import csv
 
-    return next(csv.reader([line]))
+def path_suffix(path: str) -> str:
+    """Lower-cased text from the last '.' of the last path component ('' if none)."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return name[name.rfind(".") :].lower() if "." in name else ""
 
 
-def csv_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """First line of every CSV file: file_path, header_line.
+def resolve_paths(spark: SparkSession, paths: Iterable[str]) -> list[list[str]]:
+    """The files that each path, folder or pattern (``*``, ``?``, ``[ab]``) names, as sorted URIs.
 
-    Lines of a split arrive in file order, so a file's first line is the first
-    line of the split that starts at offset 0.
+    A folder names all files under it. A pattern may match nothing; any other path must exist.
     """
-    lines = spark.read.text(paths).select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("__seq"),
-    )
-    return (
-        lines.filter(F.col("block_start") == 0)
-        .groupBy("file_path")
-        .agg(F.min_by("value", "__seq").alias("header_line"))
+
+    def files(path: str) -> list[str]:
+        try:
+            found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).inputFiles()
+            # Written like the file_path that Spark gives with each row.
+            return sorted(re.sub(r"^(\w+):///", r"\1:/", uri) for uri in found)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            if not any(c in path for c in "*?["):
+                raise FileNotFoundError(path) from missing
+            return []
+
+    with ThreadPoolExecutor(LOOKUPS) as pool:
+        return list(pool.map(files, paths))
+
+
+# One column in the text form of a Parquet schema: physical type, name and annotation.
+_PARQUET_COLUMN = re.compile(r"^  \w+ (\w+)(?:\(\d+\))? (.*?)(?: \(([A-Z][A-Z_0-9]*(?:\([^()]*\))?)\))?(?: = \d+)?;$", re.MULTILINE)
+_PLAIN_TYPES = {"double": "double", "float": "double", "int32": "integer", "int64": "long", "boolean": "boolean", "int96": "timestamp", "binary": "binary"}
+
+
+def _parquet_type(physical: str, annotation: str | None) -> str | None:
+    kind, *settings = re.findall(r"\w+", annotation or "PLAIN")
+    if kind == "TIMESTAMP":
+        unit, utc = settings[0], settings[1] == "true"
+        return ("nanos_utc" if utc else "nanos_wall") if unit == "NANOS" else ("timestamp" if utc else "timestamp_ntz")
+    if kind == "DECIMAL":
+        return f"decimal({settings[0]},{settings[1]})"
+    if kind == "INTEGER" and settings[1] == "false":
+        return "decimal(20,0)" if settings[0] == "64" else "long"
+    if kind in ("PLAIN", "INTEGER"):
+        return _PLAIN_TYPES.get(physical)
+    return {"STRING": "string", "ENUM": "string", "DATE": "date"}.get(kind)
+
+
+def read_header(spark: SparkSession, uri: str) -> Header:
+    """The header of one CSV or Parquet file, without reading its rows."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    if SUPPORTED_SUFFIXES[path_suffix(unquote(uri))] == "csv":
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(path.getFileSystem(conf).open(path), "UTF-8"))
+        try:
+            line = reader.readLine() or ""
+        finally:
+            reader.close()
+        return Header("csv", tuple(next(csv.reader([line.removeprefix("\ufeff")]), [])))
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf))
+    try:
+        schema = reader.getFileMetaData().getSchema().toString()
+    finally:
+        reader.close()
+    columns = [c for c in _PARQUET_COLUMN.findall(schema) if c[1] != UNNAMED_INDEX]
+    return Header("parquet", tuple(c[1] for c in columns), tuple(_parquet_type(c[0], c[2]) for c in columns))
+
+
+def read_headers(spark: SparkSession, uris: Iterable[str]) -> dict[str, Header]:
+    """Header by file, for files with a supported suffix. Equal headers are held once."""
+    uris = sorted(set(uris))
+    held: dict[Header, Header] = {}
+    with ThreadPoolExecutor(LOOKUPS) as pool:
+        return {uri: held.setdefault(h, h) for uri, h in zip(uris, pool.map(lambda u: read_header(spark, u), uris), strict=True)}
+
+
+def _time_text(value: Column, kind: str) -> Column:
+    """A stored time as text, whatever the session's time zone."""
+    if kind in ("nanos_utc", "nanos_wall"):
+        micros = (value - F.pmod(value, F.lit(1000))) / F.lit(1000)
+        text = micros_to_ntz(micros.cast("long")).cast("string")
+        return F.concat(text, F.lit("Z")) if kind == "nanos_utc" else text
+    if kind == "timestamp":
+        return F.concat(micros_to_ntz(F.unix_micros(value)).cast("string"), F.lit("Z"))
+    return F.concat(value.cast("string"), F.lit(" 00:00:00")) if kind == "date" else value.cast("string")
+
+
+def _number(value: Column, kind: str) -> Column:
+    """A stored signal as a double; text that is no number gives null, and so does a time."""
+    if kind in ("string", "binary"):
+        return value.cast("string").try_cast("double")
+    return F.lit(None).cast("double") if kind.startswith(("time", "nanos", "date")) else value.cast("double")
+
+
+def _read_csv(spark: SparkSession, headers: dict[str, Header], fields: dict[str, str], time_column: str) -> DataFrame:
+    """All CSV files in one scan by position; a per-file list says where each wanted column lies."""
+    wanted = [time_column, *fields]
+    places = {h: [h.names.index(n) if n in h.names else None for n in wanted] for h in set(headers.values())}
+    used = sorted({p for at in places.values() for p in at if p is not None})
+    slot = {p: n + 1 for n, p in enumerate(used)}
+    files = spark.createDataFrame([(uri, [slot.get(p) for p in places[h]]) for uri, h in headers.items()], "__uri string, __at array<int>")
+    width = max(len(h.names) for h in headers.values())
+    schema = StructType([StructField(f"_{n}", StringType()) for n in range(max(1, width))])
+    rows = spark.read.schema(schema).csv([unquote(u) for u in headers], header=True, escape='"')
+    values = F.array(*[F.col(f"_{p}") for p in used]) if used else F.array().cast("array<string>")
+    rows = rows.select(F.col("_metadata.file_path").alias("__uri"), values.alias("__values"))
+    rows = rows.join(F.broadcast(files) if len(headers) <= BROADCAST_FILES else files, "__uri")
+
+    def pick(n: int) -> Column:
+        return F.try_element_at("__values", F.element_at("__at", n + 1))
+
+    return rows.select(
+        F.col("__uri").alias(SOURCE_COLUMN),
+        pick(0).alias(TIME_COLUMN),
+        *[pick(n).try_cast("double").alias(field) for n, field in enumerate(fields.values(), start=1)],
     )
 
 
-def read_csv_exports(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
-    """One DataFrame per distinct CSV header, all columns as text plus ``source_path``."""
-    headers = csv_headers(spark, paths).groupBy("header_line").agg(F.collect_list("file_path").alias("files"))
+def _read_parquet(spark: SparkSession, headers: dict[str, Header], fields: dict[str, str], time_column: str) -> list[DataFrame]:
+    """One scan per set of files that agree on the types of the wanted columns."""
+    scans: list[tuple[dict[str, str], list[str]]] = []
+    files: dict[Header, list[str]] = {}
+    for uri, header in headers.items():
+        files.setdefault(header, []).append(uri)
+    for header, uris in files.items():
+        types = {n: t for n, t in zip(header.names, header.types, strict=True) if t and (n in fields or n == time_column)}
+        found = next((s for s in scans if all(s[0].get(n, t) == t for n, t in types.items())), None)
+        if found is None:
+            found = ({}, [])
+            scans.append(found)
+        found[0].update(types)
+        found[1].extend(uris)
+    if any(t.startswith("nanos") for types, _ in scans for t in types.values()):
+        spark.conf.set(NANOS_CONF, True)
     parts = []
-    # One entry per distinct header: exports come in a handful of schema versions.
-    for row in headers.collect():
-        names = parse_header(row["header_line"])
-        schema = StructType([StructField(n, StringType()) for n in names])
-        df = spark.read.schema(schema).option("header", True).option("escape", '"').csv([unquote(f) for f in row["files"]])
-        parts.append(df.withColumn(SOURCE_COLUMN, F.col("_metadata.file_path")))
+    for types, uris in scans:
+        schema = StructType()
+        for name, kind in types.items():
+            schema = schema.add(name, "long" if kind.startswith("nanos") else kind)
+        rows = spark.read.schema(schema).parquet(*[unquote(u) for u in uris])
+
+        def column(name: str, convert, empty: str, types: dict[str, str] = types, rows: DataFrame = rows) -> Column:
+            return convert(rows[f"`{name}`"], types[name]) if name in types else F.lit(None).cast(empty)
+
+        parts.append(
+            rows.select(
+                F.col("_metadata.file_path").alias(SOURCE_COLUMN),
+                column(time_column, _time_text, "string").alias(TIME_COLUMN),
+                *[column(name, _number, "double").alias(field) for name, field in fields.items()],
+            )
+        )
     return parts
 
 
-def read_parquet_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
-    df = spark.read.option("mergeSchema", True).parquet(*paths)
-    if PANDAS_INDEX in df.columns:
-        df = df.drop(PANDAS_INDEX)
-    return df.withColumn(SOURCE_COLUMN, F.col("_metadata.file_path"))
-
-
-def time_text(df: DataFrame) -> DataFrame:
-    """The time column as text, whatever type it was stored with."""
-    if TIME_COLUMN not in df.columns:
-        raise KeyError(f"export has no {TIME_COLUMN!r} column")
-    dtype = df.schema[TIME_COLUMN].dataType
-    col = F.col(f"`{TIME_COLUMN}`")
-    if isinstance(dtype, TimestampType):
-        text = F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    elif isinstance(dtype, (TimestampNTZType, DateType)):
-        text = F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    else:
-        text = col.cast("string")
-    return df.withColumn(TIME_COLUMN, text)
-
-
-def widen_signals(df: DataFrame) -> DataFrame:
-    """Every signal column as double: numbers widened, text parsed (bad text gives null)."""
-    cols = []
-    for field in df.schema.fields:
-        name = field.name
-        c = F.col(f"`{name}`")
-        if name in (TIME_COLUMN, SOURCE_COLUMN):
-            cols.append(c)
-        elif isinstance(field.dataType, NumericType):
-            cols.append(c.cast("double").alias(name))
-        else:
-            cols.append(c.cast("string").try_cast("double").alias(name))
-    return df.select(*cols)
-
-
-def load_export_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read export files (literal paths, folders or globs) into one wide table by column name.
+def read_exports(spark: SparkSession, headers: dict[str, Header], fields: dict[str, str], time_column: str = TIME_COLUMN) -> DataFrame:
+    """Rows of all files in ``headers``: source_path (URI), Timestamp (text) and one double per field.
 
-    Columns: ``source_path`` (the file a row came from), ``Timestamp`` (text) and one
-    double column per signal tag seen in any file.
+    ``fields`` maps the tags to read to the names their columns get. A column that a file
+    lacks is null in its rows. For files with time in nanoseconds the session is set to read
+    such columns as whole numbers (``spark.sql.legacy.parquet.nanosAsLong``).
     """
-    by_format = split_by_format(paths)
-    parts: list[DataFrame] = []
+    by_format = {f: {u: h for u, h in headers.items() if h.format == f} for f in ("csv", "parquet")}
+    parts = _read_parquet(spark, by_format["parquet"], fields, time_column)
     if by_format["csv"]:
-        parts.extend(read_csv_exports(spark, by_format["csv"]))
-    if by_format["parquet"]:
-        parts.append(read_parquet_exports(spark, by_format["parquet"]))
-    parts = [widen_signals(time_text(p)) for p in parts]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    signals = sorted(c for c in out.columns if c not in (TIME_COLUMN, SOURCE_COLUMN))
-    return out.select(SOURCE_COLUMN, TIME_COLUMN, *[F.col(f"`{c}`") for c in signals])
+        parts.append(_read_csv(spark, by_format["csv"], fields, time_column))
+    return reduce(DataFrame.unionByName, parts)
 
+
+def load_export_files(spark: SparkSession, paths: list[str], time_column: str = TIME_COLUMN) -> DataFrame:
+    """Read export files (paths, folders or patterns) into one wide table by column name.
+
+    Columns: ``source_path`` (the file a row came from), ``Timestamp`` (text) and one
+    double column per signal tag seen in any file. Unsupported suffixes, no files at all
+    and files that all lack the time column are errors.
+    """
+    uris = [uri for found in resolve_paths(spark, paths) for uri in found]
+    if not uris:
+        raise FileNotFoundError("no export files to load")
+    for uri in uris:
+        if path_suffix(unquote(uri)) not in SUPPORTED_SUFFIXES:
+            raise ValueError(f"unsupported export file suffix {path_suffix(unquote(uri))!r}: {unquote(uri)}")
+    headers = read_headers(spark, uris)
+    names = {n for h in set(headers.values()) for n in h.names}
+    if time_column not in names:
+        raise KeyError(f"no export has a {time_column!r} column")
+    return read_exports(spark, headers, {n: n for n in sorted(names - {time_column})}, time_column)

@@ -1,21 +1,93 @@
-"""Loading of raw export files (made-up readings)."""
+"""Loading of raw export files (all readings are made up)."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
+import pandas as pd
+import pytest
 
-from storagewatt.sources.exports import load_export_files
+from storagewatt.sources.exports import SOURCE_COLUMN, load_export_files, read_header, resolve_paths
 
+TAG = "BESS1 DC Input Power (kW) [Battery Inverter 1APCS1]"
 
-def test_names_with_spaces_and_stored_instants(spark, scratch):
-    named = os.path.join(scratch, "site a.csv")
-    with open(named, "w") as file:
-        file.write("Timestamp,kW\n2024-04-01 00:00:00,5\n")
-    stored = os.path.join(scratch, "stored.parquet")
-    spark.range(1).select(F.timestamp_seconds(F.lit(1711929600)).alias("Timestamp"), F.lit(7).alias("kW")).write.parquet(stored)
-    rows = {r["kW"]: r["Timestamp"] for r in load_export_files(spark, [named, stored]).collect()}
-    assert rows[5.0] == "2024-04-01 00:00:00"
-    instant = spark.createDataFrame([(rows[7.0],)], "t string").select(F.unix_timestamp(F.to_timestamp("t"))).first()[0]
-    assert instant == 1711929600 and rows[7.0][-1] in "Z0123456789" and "T" in rows[7.0]
+
+def write(folder: str, name: str, text: str = "Timestamp,kW\n2024-04-01 00:00:00,5\n") -> str:
+    path = os.path.join(folder, name)
+    with open(path, "w") as file:
+        file.write(text)
+    return path
+
+
+def names(spark, paths) -> list[list[str]]:
+    return [[uri.rsplit("/", 1)[-1] for uri in found] for found in resolve_paths(spark, paths)]
+
+
+def test_folders_patterns_and_paths_name_their_files(spark, scratch):
+    for name in ("a1.csv", "a2.CSV", "b1.csv", "c1.csv"):
+        write(scratch, name)
+    got = names(spark, [scratch, f"{scratch}/a*", f"{scratch}/[ab]*", f"{scratch}/?1.csv", f"{scratch}/c1.csv", f"{scratch}/z*"])
+    assert got == [["a1.csv", "a2.CSV", "b1.csv", "c1.csv"], ["a1.csv", "a2.CSV"], ["a1.csv", "a2.CSV", "b1.csv"], ["a1.csv", "b1.csv", "c1.csv"], ["c1.csv"], []]
+    assert load_export_files(spark, [f"{scratch}/[ab]*"]).count() == 3
+    assert load_export_files(spark, [scratch]).count() == 4
+
+
+def test_wrong_inputs_are_errors(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        load_export_files(spark, [f"{scratch}/missing.csv"])
+    with pytest.raises(FileNotFoundError):
+        load_export_files(spark, [f"{scratch}/*.csv"])
+    write(scratch, "notes.json")
+    with pytest.raises(ValueError, match="json"):
+        load_export_files(spark, [f"{scratch}/n*"])
+    write(scratch, "untimed.csv", "time,kW\n1,2\n")
+    with pytest.raises(KeyError):
+        load_export_files(spark, [f"{scratch}/u*"])
+
+
+def test_csv_headers_may_differ_in_order_and_columns(spark, scratch):
+    write(scratch, "site a.csv", f'﻿Timestamp,"{TAG}",kW.x\n2024-04-01 00:00:00,-1.5,7\nn/a,,bad\n')
+    write(scratch, "b.csv", f'Extra,"{TAG}",Timestamp\n3,NaN,2024-04-01T00:00:00Z\n')
+    write(scratch, "empty.csv", "Timestamp,Only\n")
+    df = load_export_files(spark, [scratch])
+    assert df.columns == [SOURCE_COLUMN, "Timestamp", TAG, "Extra", "Only", "kW.x"]
+    rows = {r["Timestamp"]: tuple(r)[2:] for r in df.collect()}
+    assert rows["2024-04-01 00:00:00"] == (-1.5, None, None, 7.0)
+    assert rows["n/a"] == (None, None, None, None)
+    assert str(rows["2024-04-01T00:00:00Z"]) == "(nan, 3.0, None, None)"
+
+
+def test_number_types_of_parquet_files_combine(spark, scratch):
+    times = ["2024-04-01 00:00:00"]
+    for n, values in enumerate([pd.Series([5]), pd.Series([5.5]), pd.Series([5], dtype="int32"), pd.Series([5.5], dtype="float32"), pd.Series(["5"]), pd.Series([True]), pd.Series([5], dtype="uint16"), pd.Series([5], dtype="uint64"), pd.Series([5], dtype="int8")]):
+        pd.DataFrame({"Timestamp": times, TAG: values, "Other (kW)": 1.0}).to_parquet(f"{scratch}/{n}.{'pq' if n % 2 else 'parquet'}")
+    df = load_export_files(spark, [scratch])
+    assert df.schema[TAG].dataType.simpleString() == "double"
+    assert sorted(r[TAG] for r in df.collect()) == [1.0, 5.0, 5.0, 5.0, 5.0, 5.0, 5.0, 5.5, 5.5]
+    assert {r["Other (kW)"] for r in df.collect()} == {1.0}
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "Australia/Sydney"])
+@pytest.mark.parametrize("unit", ["ns", "us", "ms"])
+def test_stored_time_indexes_keep_their_instants(spark, scratch, unit, session_zone):
+    # Sydney repeats 02:30 on this day; a stored wall time must not move with the session's zone.
+    wall = pd.DatetimeIndex(["2024-04-07 02:30:00.123", "2024-10-06 02:30:00"], name="Timestamp").as_unit(unit)
+    pd.DataFrame({"kW": [1, 2]}, index=wall).to_parquet(f"{scratch}/wall.parquet")
+    pd.DataFrame({"kW": [3.0, 4.0]}, index=wall.tz_localize("UTC").tz_convert("Asia/Tokyo")).to_parquet(f"{scratch}/zoned.parquet")
+    pd.DataFrame({"Timestamp": ["2024-01-01 00:00:00"], "kW": [5]}, index=wall[:1].rename(None)).to_parquet(f"{scratch}/unnamed.parquet")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        df = load_export_files(spark, [scratch])
+        assert df.columns == [SOURCE_COLUMN, "Timestamp", "kW"]
+        rows = {r["kW"]: r["Timestamp"] for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert rows == {1: "2024-04-07 02:30:00.123", 2: "2024-10-06 02:30:00", 3: "2024-04-07 02:30:00.123Z", 4: "2024-10-06 02:30:00Z", 5: "2024-01-01 00:00:00"}
+
+
+def test_header_names_keep_their_brackets(spark, scratch):
+    pd.DataFrame({"Timestamp": ["x"], TAG: [1.0], "Level (DATE)": ["a"], "count": [1]}).to_parquet(f"{scratch}/f.parquet")
+    header = read_header(spark, resolve_paths(spark, [f"{scratch}/f.parquet"])[0][0])
+    assert header.names == ("Timestamp", TAG, "Level (DATE)", "count")
+    assert header.types == ("string", "double", "string", "long")
