@@ -64,9 +64,6 @@ class TagGrammar:
             raise ValueError("battery system regex needs a named group 'eid'")
         return pattern, groups["eid"]
 
-    def names_battery_system(self, tag: Column) -> Column:
-        return tag.rlike(self._battery()[0])
-
     def battery_system_id(self, tag: Column) -> Column:
         """Id in the first battery-system reference of the tag, null when there is none."""
         pattern, group = self._battery()

@@ -78,17 +78,6 @@ def discharge_matrix(daily: DataFrame) -> DataFrame:
     )
 
 
-def pivot_matrix(cells: DataFrame, days: list) -> DataFrame:
-    """Wide matrix of one site's cells: enclosure_id then one column per day (ascending)."""
-    return (
-        cells.groupBy("enclosure_id")
-        .pivot("day", sorted(days))
-        .agg(F.first("discharged_kwh"))
-        .na.fill(0.0)
-        .orderBy("enclosure_id")
-    )
-
-
 def fleet_daily_energy(channel_energy: DataFrame, daily: DataFrame) -> DataFrame:
     """Metered and allocated kWh per site and day, with the count of enclosures that day."""
     metered = channel_energy.groupBy("site_id", "day").agg(
@@ -172,11 +161,82 @@ def allocation_balance(channel_energy: DataFrame, daily_inputs: DataFrame, daily
     )
 
 
-def unmapped_power_channels(channel_energy: DataFrame, enclosure_map: DataFrame) -> DataFrame:
-    """Channels whose input has no enclosure, with the energy left out of allocation."""
-    mapped = enclosure_map.select("site_id", "inv_group", "dc_input").distinct()
+def site_day_status(hours: DataFrame, coverage: DataFrame, daily: DataFrame) -> DataFrame:
+    """One row per site and calendar day from its first to its last day with a sample.
+
+    ``hours`` has n_samples, n_repeated and n_gaps per site and day with a sample, ``coverage``
+    the day's covered share. Columns: site_id, day, coverage, n_samples, n_gaps, n_repeated,
+    charged_kwh, discharged_kwh. A day without a sample has zeros and null energy; a day
+    with samples but without enclosure rows has energy 0.0.
+    """
+    span = hours.groupBy("site_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = span.select("site_id", F.explode(F.sequence("first", "last")).alias("day"))
+    energy = daily.groupBy("site_id", "day").agg(F.sum("charged_kwh").alias("charged_kwh"), F.sum("discharged_kwh").alias("discharged_kwh"))
+    zero = F.lit(0).cast("long")
+    sampled = F.col("n_samples").isNotNull()
+    key = ["site_id", "day"]
     return (
-        channel_energy.join(mapped, ["site_id", "inv_group", "dc_input"], "left_anti")
-        .groupBy("site_id", "tag", "inv_group", "dc_input")
-        .agg(F.sum("charged_kwh").alias("charged_kwh"), F.sum("discharged_kwh").alias("discharged_kwh"))
+        calendar.join(hours, key, "left")
+        .join(coverage.select(*key, "coverage"), key, "left")
+        .join(energy, key, "left")
+        .select(
+            *key,
+            F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
+            *[F.coalesce(c, zero).alias(c) for c in ("n_samples", "n_gaps", "n_repeated")],
+            *[F.when(sampled, F.coalesce(c, F.lit(0.0))).alias(c) for c in ("charged_kwh", "discharged_kwh")],
+        )
     )
+
+
+def enclosure_energy_trend(daily: DataFrame, short_days: int = 7, long_days: int = 28) -> DataFrame:
+    """Discharged kWh per enclosure over the last ``short_days`` and ``long_days`` calendar days, and their ratio.
+
+    ``change_ratio`` compares the means per day with a row, so days without data do not look
+    like a loss; it is null when the long window discharged nothing. Days are counted by
+    date, not by rows.
+    """
+    date = F.unix_date("day")
+
+    def last(days: int) -> Window:
+        return Window.partitionBy("site_id", "enclosure_id").orderBy(date).rangeBetween(1 - days, 0)
+
+    spans = {f"{short_days}d": last(short_days), f"{long_days}d": last(long_days)}
+    sums = {name: F.sum("discharged_kwh").over(window) for name, window in spans.items()}
+    counts = {name: F.count("*").over(window) for name, window in spans.items()}
+    short, long = (F.col(f"discharged_kwh_{n}") / F.col(f"n_days_{n}") for n in spans)
+    columns = [c for n in spans for c in (sums[n].alias(f"discharged_kwh_{n}"), counts[n].alias(f"n_days_{n}"))]
+    return daily.select("site_id", "day", "enclosure_id", *columns).withColumn(
+        "change_ratio", F.when(F.col(f"discharged_kwh_{long_days}d") != 0, short / long)
+    )
+
+
+def input_imbalance(input_energy: DataFrame) -> DataFrame:
+    """Energy of the two DC inputs of each inverter group per site day, and the smaller over the larger.
+
+    An input without a power channel is null. A ratio is null when a value is, or both are 0.
+    """
+    measures = ("charged", "discharged")
+    sides = {(m, i): F.sum(F.when(F.col("dc_input") == i, F.col(f"{m}_kwh"))).alias(f"{m}_kwh_{i}") for m in measures for i in (1, 2)}
+
+    def ratio(measure: str):
+        one, two = F.col(f"{measure}_kwh_1"), F.col(f"{measure}_kwh_2")
+        both = one.isNotNull() & two.isNotNull() & (F.greatest(one, two) > 0)
+        return F.when(both, F.least(one, two) / F.greatest(one, two)).alias(f"{measure}_ratio")
+
+    sums = input_energy.groupBy("site_id", "day", "inv_group").agg(*sides.values())
+    return sums.select("*", *[ratio(m) for m in measures])
+
+
+def split_setting_impact(own: DataFrame, standard: DataFrame) -> DataFrame:
+    """Enclosure totals under each site's own wiring splits beside those under the standard ones.
+
+    A side is null where the enclosure gets no energy rows under those splits.
+    """
+
+    def side(totals: DataFrame, name: str) -> DataFrame:
+        return totals.select(
+            "site_id", "enclosure_id", F.col("total_charged_kwh").alias(f"charged_kwh_{name}"), F.col("total_discharged_kwh").alias(f"discharged_kwh_{name}")
+        )
+
+    both = side(own, "own").join(side(standard, "standard"), ["site_id", "enclosure_id"], "full")
+    return both.select("site_id", "enclosure_id", "charged_kwh_own", "charged_kwh_standard", "discharged_kwh_own", "discharged_kwh_standard")

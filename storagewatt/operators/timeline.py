@@ -72,29 +72,6 @@ def ambiguous_local_times(telemetry: DataFrame, sites: DataFrame, zones: list[st
     )
 
 
-def distinct_instants(
-    samples: DataFrame,
-    value_cols: list[str] | None = None,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-) -> DataFrame:
-    """Collapse placed samples to one row per site and instant.
-
-    ``samples`` needs site_id, ts_us and day. Output: site_id, bucket, ts_us, day,
-    n_rows and, for each of ``value_cols``, the instant's reading (rows repeated at
-    one instant carry equal readings). Rows are hash-partitioned by (site_id,
-    bucket) once; the aggregate and the clock window both reuse that partitioning.
-    """
-    bucket_us = int(bucket_seconds) * US
-    values = [F.max(c).alias(c) for c in (value_cols or [])]
-    return (
-        samples.filter(F.col("ts_us").isNotNull())
-        .withColumn("bucket", F.floor(F.col("ts_us") / F.lit(bucket_us)))
-        .repartition("site_id", "bucket")
-        .groupBy("site_id", "bucket", "ts_us", "day")
-        .agg(F.count("*").alias("n_rows"), *values)
-    )
-
-
 def with_raw_intervals(instants: DataFrame) -> DataFrame:
     """Add prev_us and raw_interval_us: time since the site's previous distinct instant."""
     in_bucket = Window.partitionBy("site_id", "bucket").orderBy("ts_us")
@@ -281,11 +258,15 @@ def gap_report(effective: DataFrame) -> DataFrame:
 
 
 def daily_integrated_hours(effective: DataFrame) -> DataFrame:
-    """Sampled hours per site local day: site_id, day, hours, n_samples, n_gaps."""
+    """Sampled hours per site local day: site_id, day, hours, n_samples, n_gaps, n_repeated.
+
+    ``n_repeated`` counts the samples beyond the first at each instant.
+    """
     return effective.groupBy("site_id", "day").agg(
         (F.sum("dt_us") / F.lit(3600.0 * US)).alias("hours"),
         F.sum("n_rows").alias("n_samples"),
         F.count_if(F.col("is_gap")).alias("n_gaps"),
+        F.sum(F.col("n_rows") - 1).alias("n_repeated"),
     )
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from storagewatt.functions.tags import TagGrammar
 from storagewatt.functions.timeparse import MAX_LITERAL_ZONES
 from storagewatt.operators import energy, files, reports, timeline, topology
-from storagewatt.session import checkpoint_root
+from storagewatt.session import stored
 from storagewatt.sources.tables import FleetTables
 
 # Most bytes of channel lists that are sent to every executor.
@@ -90,8 +90,14 @@ class FleetEnergy:
         materialize: bool = True,
         facts: "FleetFacts | None" = None,
         readings: bool = True,
+        first_rows: bool = False,
     ):
-        """``readings=False`` leaves the power columns out, for reports on sample times alone."""
+        """``readings=False`` leaves the power columns out, for reports on sample times alone.
+
+        Several rows may share an instant. Its readings are then the largest present ones or,
+        with ``first_rows``, those of the row with the least file id, then least row number,
+        whose file is kept as ``file_id``.
+        """
         self.tables = tables
         self.grammar = grammar
         self.bucket_seconds = bucket_seconds
@@ -100,6 +106,7 @@ class FleetEnergy:
         self.materialize = materialize
         self._facts = facts
         self.readings = readings
+        self.first_rows = first_rows
 
     # ---- sizing -------------------------------------------------------------
     @cached_property
@@ -172,14 +179,17 @@ class FleetEnergy:
         A site's unplaced rows are dealt over many groups, so a logger that writes only
         junk times does not fill one task.
 
-        Each power field holds the instant's reading: the largest present value, NaN
-        counted as missing.
+        Each power field holds the instant's reading, null when it is missing or NaN.
         """
         bucket_us = int(self.bucket_seconds) * timeline.US
-        spark = self.tables.telemetry.sparkSession
-        # Rows repeated at one instant carry equal readings; where one of them lacks
-        # the reading (null or NaN) the present reading is kept.
-        values = [F.max(energy.clean_kw(F.col(c))).alias(c) for c in (self.power_fields if self.readings else [])]
+        fields = self.power_fields if self.readings else []
+        if self.first_rows:
+            row = F.struct("file_id", *[energy.clean_kw(F.col(c)).alias(c) for c in fields])
+            values = [F.min_by(row, F.struct("file_id", "row_no")).alias("first_row")]
+        else:
+            # Rows repeated at one instant carry equal readings; where one of them lacks
+            # the reading (null or NaN) the present reading is kept.
+            values = [F.max(energy.clean_kw(F.col(c))).alias(c) for c in fields]
         unplaced = F.pmod(F.xxhash64("file_id", "row_no"), F.lit(UNPLACED_GROUPS))
         collapsed = (
             self.samples.withColumn("bucket", F.coalesce(F.floor(F.col("ts_us") / F.lit(bucket_us)), unplaced))
@@ -193,12 +203,11 @@ class FleetEnergy:
                 *values,
             )
         )
-        if not self.materialize:
-            return collapsed
+        if self.first_rows:
+            collapsed = collapsed.select("*", "first_row.*").drop("first_row")
         # The one pass over telemetry: every later stage (validation, clock, cadence,
-        # energy) reads this checkpoint, which keeps its (site_id, bucket) partitioning.
-        checkpoint_root(spark)
-        return collapsed.checkpoint(eager=True)
+        # energy) reads the columns it needs from these buckets.
+        return stored(collapsed, "instants", by=["site_id", "bucket"]) if self.materialize else collapsed
 
     @cached_property
     def site_validation(self) -> DataFrame:
@@ -281,8 +290,13 @@ class FleetEnergy:
     # ---- energy -------------------------------------------------------------------
     @cached_property
     def all_daily_channel_energy(self) -> DataFrame:
-        """Channel energy of every site, before the validation verdict."""
-        return energy.daily_channel_energy(self.effective, self.channel_slots, self.power_fields)
+        """Channel energy of every site, before the validation verdict.
+
+        Readings are integrated once. The result is small next to them, so it is stored for
+        all figures that build on it.
+        """
+        daily = energy.daily_channel_energy(self.effective, self.channel_slots, self.power_fields)
+        return stored(daily, "channel-energy") if self.materialize else daily
 
     @cached_property
     def daily_channel_energy(self) -> DataFrame:
@@ -300,6 +314,13 @@ class FleetEnergy:
     def daily_enclosure_energy(self) -> DataFrame:
         return energy.daily_enclosure_energy(self.enclosure_energy_shares)
 
+    def totals_with_splits(self, split_6: tuple[int, int], split_4: tuple[int, int]) -> DataFrame:
+        """Enclosure totals as if every site had these splits; the readings are not integrated again."""
+        splits = {"split_6": F.array(*map(F.lit, split_6)), "split_4": F.array(*map(F.lit, split_4))}
+        wiring = topology.enclosure_map(self.enclosure_positions, self.tables.sites.withColumns(splits))
+        shares = energy.enclosure_energy_shares(self.daily_channel_energy, wiring)
+        return reports.enclosure_totals(energy.daily_enclosure_energy(shares))
+
     @cached_property
     def enclosure_totals(self) -> DataFrame:
         return reports.enclosure_totals(self.daily_enclosure_energy)

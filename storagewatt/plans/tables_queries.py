@@ -1,7 +1,8 @@
 """Fleet reports run straight from a folder holding the four fleet tables.
 
 Each function takes a SparkSession and the folder with ``sites``, ``export_files``,
-``export_columns`` and ``telemetry`` Parquet tables, and returns a lazy DataFrame.
+``export_columns`` and ``telemetry`` Parquet tables, and returns a DataFrame. Reports on
+telemetry run and store their first stages when called; what they return is lazy.
 """
 
 from __future__ import annotations
@@ -9,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storagewatt.operators import catalog, files, reports, timeline, topology
+from storagewatt.operators import catalog, files, readings, reports, timeline, topology
 from storagewatt.plans.fleet import FleetEnergy
+from storagewatt.session import state_folder
 from storagewatt.sources.tables import read_fleet_tables
 
 # File-name patterns used by the pattern-selection report.
@@ -151,7 +153,7 @@ def effective_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_integrated_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet_times(spark, tables_dir).daily_hours
+    return fleet_times(spark, tables_dir).daily_hours.drop("n_repeated")
 
 
 def daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,6 +161,23 @@ def daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.daily_coverage(f.daily_hours, f.per_site(f.tables.sites))
 
 
+# ---- single readings -------------------------------------------------------------------------
+def clean_power_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from storagewatt.plans.jobs import run_clean_readings_job
+
+    return run_clean_readings_job(spark, read_fleet_tables(spark, tables_dir), state_folder(spark, "clean_readings", tables_dir))
+
+
+def missing_reading_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = FleetEnergy(read_fleet_tables(spark, tables_dir), first_rows=True)
+    return readings.missing_reading_hours(f.only_ok(f.effective), f.channel_slots, f.power_fields, f.tags)
+
+
+def frozen_power_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = FleetEnergy(read_fleet_tables(spark, tables_dir), first_rows=True)
+    return readings.frozen_power_readings(f.only_ok(f.effective), f.channel_slots, f.power_fields)
+
+
 # ---- energy --------------------------------------------------------------------------------
 def unpivot_power_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     from storagewatt.operators.energy import unpivot_power_readings as unpivot
@@ -198,7 +217,12 @@ def enclosure_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def outlier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.outlier_report(fleet(spark, tables_dir).enclosure_totals, n=5)
+    """Written in order (the charged list first, each by rank) and read back."""
+    from storagewatt.plans.jobs import write_outliers
+
+    path = state_folder(spark, "outlier_report", tables_dir)
+    write_outliers(fleet(spark, tables_dir).daily_enclosure_energy, path)
+    return spark.read.parquet(path)
 
 
 def lowest_charged_enclosures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,7 +270,6 @@ def daily_enclosure_energy_lenient(spark: SparkSession, tables_dir: str) -> Data
 
 def daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from storagewatt.plans.jobs import run_daily_job
-    from storagewatt.session import state_folder
 
     out_dir = state_folder(spark, "daily_job", tables_dir)
     return run_daily_job(spark, read_fleet_tables(spark, tables_dir), out_dir).daily
@@ -254,7 +277,6 @@ def daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from storagewatt.plans.incremental import run_incremental_daily_job
-    from storagewatt.session import state_folder
 
     state = state_folder(spark, "incremental_daily_job", tables_dir)
     return run_incremental_daily_job(spark, read_fleet_tables(spark, tables_dir), state)
@@ -271,3 +293,22 @@ def merge_daily_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = FleetEnergy(t.without_files(is_backfill), facts=facts).daily_enclosure_energy
     changed = t.export_files.filter(is_backfill).select("site_id").distinct()
     return merge_site_rows(before, recompute_sites(t, changed, daily_energy_of, facts), changed)
+
+
+def site_day_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = fleet(spark, tables_dir)
+    coverage = timeline.daily_coverage(f.daily_hours, f.per_site(f.tables.sites))
+    return reports.site_day_status(f.daily_hours.drop("hours"), coverage, f.daily_enclosure_energy)
+
+
+def enclosure_energy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.enclosure_energy_trend(fleet(spark, tables_dir).daily_enclosure_energy)
+
+
+def input_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.input_imbalance(fleet(spark, tables_dir).daily_input_energy)
+
+
+def split_setting_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = fleet(spark, tables_dir)
+    return reports.split_setting_impact(f.enclosure_totals, f.totals_with_splits((3, 3), (2, 2)))

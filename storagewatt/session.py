@@ -1,12 +1,13 @@
-"""Session-level settings the jobs rely on: the shared checkpoint folder."""
+"""Session-level settings the jobs rely on: the shared checkpoint folder, and tables stored in it between steps."""
 
 from __future__ import annotations
 
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,3 +39,25 @@ def state_folder(spark: SparkSession, job: str, *keys: str) -> str:
     """A folder for ``job``'s durable state under the checkpoint root, keyed by ``keys``."""
     digest = hashlib.sha1("\x1f".join(keys).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), job, digest)
+
+
+def stored(df: DataFrame, label: str, by: list[str] | None = None) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint root and read back.
+
+    Later steps read only the columns they need, and restart from the written rows when
+    executors are lost. With ``by`` the rows are bucketed by those columns, one bucket per
+    shuffle partition, so windows, groupings and joins on them need no further shuffle.
+    ``df`` should be partitioned by the same columns already, or each task adds to each bucket.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
+    if by is None:
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    # Spark reads buckets only through a table name. The name goes at once, the files stay.
+    name = f"{label.replace("-", "_")}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.option("path", path).bucketBy(buckets, *by).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table

@@ -64,8 +64,18 @@ def restrict_to_sites(tables: FleetTables, site_ids: DataFrame) -> FleetTables:
     )
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """``path`` and its file system, of any Hadoop-supported scheme."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    place, system = _located(spark, path)
+    return system.exists(place)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Call it only for folders that the same run has written."""
+    place, system = _located(spark, path)
+    system.delete(place, True)
