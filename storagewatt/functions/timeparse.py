@@ -20,15 +20,16 @@ TIME_TEXT_REGEX = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
     r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_ZONE_MARK = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # How far ahead (minutes) the offset is compared to find wall times that occur twice.
 REPEAT_HORIZON_MINUTES = 180
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def ntz_to_micros(col_name: str) -> Column:
-    """Microseconds since the epoch of a UTC wall time held as ``timestamp_ntz``."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), F.col(col_name))
+DAY_US = 86_400_000_000
+
+
+def _later(instant: Column, minutes: Column) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant) + minutes.cast("long") * 60_000_000)
 
 
 def micros_to_ntz(micros: Column) -> Column:
@@ -36,46 +37,11 @@ def micros_to_ntz(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
 
 
-# Zone ids written out as literals in zone conversions, at most; beyond it the
-# zone is read from the column on every row.
-MAX_LITERAL_ZONES = 64
-
-
-class ZoneShift:
-    """Conversions between UTC and site wall time for a column of IANA zone ids.
-
-    Spark resolves a zone id given as a column on every row, which dominates the
-    cost of parsing. When the zones in use are known (a site table holds a few),
-    each is written as a literal in a CASE, so it is resolved once per task; any
-    other zone still goes through the per-row path.
-    """
-
-    def __init__(self, tz: Column, zones: list[str] | None = None):
-        self.tz = tz
-        self.zones = sorted(set(zones)) if zones and len(set(zones)) <= MAX_LITERAL_ZONES else []
-
-    def _by_zone(self, convert) -> Column:
-        if not self.zones:
-            return convert(self.tz)
-        out = None
-        for z in self.zones:
-            branch = convert(F.lit(z))
-            out = F.when(self.tz == z, branch) if out is None else out.when(self.tz == z, branch)
-        return out.otherwise(convert(self.tz))
-
-    def to_utc(self, wall: Column) -> Column:
-        return self._by_zone(lambda z: F.convert_timezone(z, F.lit("UTC"), wall))
-
-    def from_utc(self, utc: Column) -> Column:
-        return self._by_zone(lambda z: F.convert_timezone(F.lit("UTC"), z, utc))
-
-
 def with_sample_time(
     df: DataFrame,
     text_col: str = "ts_text",
     tz_col: str = "timezone",
     place_ambiguous: bool = False,
-    zones: list[str] | None = None,
 ) -> DataFrame:
     """Add the parsed time of ``text_col`` read in the zone named by ``tz_col``.
 
@@ -87,79 +53,73 @@ def with_sample_time(
     ``zoned`` (the text carries a zone mark), ``ambiguity`` ('repeated', 'skipped' or
     null), ``ts_us`` (epoch microseconds, null when invalid or ambiguous), ``ts``
     (the instant), ``local_time`` (wall time in the site zone) and ``day``.
-    ``zones`` optionally lists the zone ids in use (see ``ZoneShift``).
     """
     text = F.col(text_col)
     tz = F.col(tz_col)
-    fits = F.coalesce(text.rlike(TIME_TEXT_REGEX), F.lit(False))
-    wall_text = F.concat(F.substring(text, 1, 10), F.lit(" "), F.regexp_extract(text, r"^.{11}([0-9:]{8}(\.[0-9]+)?)", 1))
-    zone = F.regexp_extract(text, _ZONE_MARK, 1)
-    off_h = F.substring(zone, 2, 2).try_cast("int")
-    off_m = F.substring(zone, 5, 2).try_cast("int")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_min = F.when(zone == "Z", F.lit(0)).otherwise(sign * (off_h * 60 + off_m))
-    offset_ok = (zone == "Z") | ((off_h <= 18) & (off_m <= 59))
-
-    staged = df.withColumns(
+    # The zone mark of text that fits the grammar: Z, +hh:mm, -hh:mm or none ('').
+    mark = F.when(text.endswith("Z"), "Z").when(F.substring(text, -6, 1).isin("+", "-"), F.substring(text, -6, 6)).otherwise("")
+    staged = df.withColumn("__mark", F.when(text.rlike(TIME_TEXT_REGEX), mark))
+    mark = F.col("__mark")
+    # Only marks with digits are cast: each failed cast would cost more than all the rest.
+    off_h = F.when(F.length(mark) == 6, F.substring(mark, 2, 2).try_cast("int"))
+    off_m = F.when(F.length(mark) == 6, F.substring(mark, 5, 2).try_cast("int"))
+    sign = F.when(F.substring(mark, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    clock = F.substring(text, F.lit(12), F.length(text) - 11 - F.length(mark))
+    # Wall times are held as if they were UTC, so that they stay clear of the session's zone.
+    staged = staged.withColumns(
         {
-            "__wall": F.when(fits, wall_text.try_cast("timestamp_ntz")),
-            "__zoned": fits & (zone != ""),
-            "__offset_min": offset_min,
-            "__offset_ok": offset_ok,
+            "__wall": F.when(mark.isNotNull(), F.concat(F.substring(text, 1, 10), F.lit(" "), clock, F.lit("Z")).try_cast("timestamp")),
+            "__zoned": F.coalesce(mark != "", F.lit(False)),
+            "__offset_min": F.when(mark == "Z", F.lit(0)).otherwise(sign * (off_h * 60 + off_m)),
+            "__offset_ok": (mark == "Z") | ((off_h <= 18) & (off_m <= 59)),
         }
     )
     wall = F.col("__wall")
     zoned = F.col("__zoned")
     naive = wall.isNotNull() & ~zoned
-    shift = ZoneShift(tz, zones)
     # Zone rules are looked up per row, so the number of lookups is kept small: one
     # for zoned text (its wall time in the site zone), three for naive text.
     # Naive text first takes the earlier of its instants (java.time's choice in an
     # overlap; a time in a gap is moved forward by the gap).
     staged = staged.withColumn(
         "__utc",
-        F.when(zoned & F.col("__offset_ok"), F.timestamp_add("MINUTE", -F.col("__offset_min"), wall)).when(
-            naive, shift.to_utc(wall)
-        ),
+        F.when(zoned & F.col("__offset_ok"), _later(wall, -F.col("__offset_min"))).when(naive, F.to_utc_timestamp(wall, tz)),
     )
     utc_c = F.col("__utc")
-    staged = staged.withColumn("__local", shift.from_utc(utc_c))
+    staged = staged.withColumn("__local", F.from_utc_timestamp(utc_c, tz))
     local_c = F.col("__local")
-    # Offsets in minutes at the instant and three hours later. A wall time is
-    # repeated when the offset then is smaller by d and the instant d later shows
-    # the same wall time; no zone changes its clock twice within three hours.
-    later_min = REPEAT_HORIZON_MINUTES
-    offset_now = F.timestamp_diff("MINUTE", utc_c, local_c)
-    later = F.timestamp_add("MINUTE", F.lit(later_min), utc_c)
-    offset_later = F.timestamp_diff("MINUTE", later, shift.from_utc(later))
-    staged = staged.withColumn("__drop_min", F.when(naive & (local_c == wall), offset_now - offset_later))
-    drop = F.col("__drop_min")
-    repeated = (drop > 0) & (
-        shift.from_utc(F.timestamp_add("MINUTE", drop, utc_c)) == wall
-    )
+    # Offsets at the instant and three hours later. A wall time is repeated when the
+    # offset then is smaller by d and the instant d later shows the same wall time; no
+    # zone changes its clock twice within three hours.
+    later = _later(utc_c, F.lit(REPEAT_HORIZON_MINUTES))
+    offset_now = F.unix_micros(local_c) - F.unix_micros(utc_c)
+    offset_later = F.unix_micros(F.from_utc_timestamp(later, tz)) - F.unix_micros(later)
+    staged = staged.withColumn("__drop_us", F.when(naive & (local_c == wall), offset_now - offset_later))
+    drop = F.col("__drop_us")
+    repeated = (drop > 0) & (F.from_utc_timestamp(F.timestamp_micros(F.unix_micros(utc_c) + drop), tz) == wall)
     skipped = local_c != wall
     ambiguity = F.when(naive & utc_c.isNotNull(), F.when(skipped, "skipped").when(repeated, "repeated"))
 
     valid = wall.isNotNull() & (~zoned | F.col("__offset_ok"))
     staged = staged.withColumns({"time_valid": F.coalesce(valid, F.lit(False)), "zoned": zoned, "ambiguity": ambiguity})
+    # One column holds the instant if it is placed, so that the verdict is not copied into
+    # each output; a longer generated method would no longer be compiled to machine code.
     placed = F.col("time_valid") & (F.col("ambiguity").isNull() | F.lit(place_ambiguous))
-    out = staged.withColumns(
-        {
-            "ts_us": F.when(placed, ntz_to_micros("__utc")),
-            "local_time": F.when(placed, local_c),
-        }
-    ).withColumns(
+    staged = staged.withColumn("ts", F.when(placed, utc_c))
+    local_us = F.when(F.col("ts").isNotNull(), F.unix_micros(local_c))
+    out = staged.withColumn("__local_us", local_us).withColumns(
         {
-            "ts": F.timestamp_micros(F.col("ts_us")),
-            "day": F.to_date(F.col("local_time")),
+            "ts_us": F.unix_micros("ts"),
+            "local_time": micros_to_ntz(F.col("__local_us")),
+            "day": F.date_from_unix_date(F.floor(F.col("__local_us") / F.lit(DAY_US)).cast("int")),
         }
     )
-    return out.drop("__wall", "__zoned", "__offset_min", "__offset_ok", "__utc", "__local", "__drop_min")
+    return out.drop("__mark", "__wall", "__zoned", "__offset_min", "__offset_ok", "__utc", "__local", "__drop_us", "__local_us")
 
 
 def utc_date(ts: Column) -> Column:
     """Calendar date in UTC of an instant, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_US)).cast("int"))
 
 
 def local_midnight_micros(day: Column, tz: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storagewatt.functions.patterns import glob_to_regex
+from storagewatt.session import stored
 
 # Lower-cased final suffixes the loader reads, and the format each names.
 SUPPORTED_SUFFIXES = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet"}
@@ -62,7 +63,8 @@ def select_files_by_pattern(export_files: DataFrame, patterns: list[str]) -> Dat
     """Files whose name matches each pattern, in load order: pattern_no, pos, file_id, path.
 
     Patterns are numbered from 1 and keep their order; matches of one pattern are
-    ordered by path text, then file_id. A file matched twice appears twice.
+    ordered by path text, then file_id. A file matched twice appears twice. The matches of a
+    pattern are numbered part by part, since one pattern may match most of the files.
     """
     name = file_name(F.col("path"))
     matches = None
@@ -71,8 +73,14 @@ def select_files_by_pattern(export_files: DataFrame, patterns: list[str]) -> Dat
             F.lit(no).alias("pattern_no"), "file_id", "path"
         )
         matches = hit if matches is None else matches.unionByName(hit)
-    order = Window.partitionBy("pattern_no").orderBy("path", "file_id")
-    return matches.select("pattern_no", F.row_number().over(order).alias("pos"), "file_id", "path")
+    order = ["pattern_no", "path", "file_id"]
+    parts = stored(matches.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "pattern-matches")
+    earlier = Window.partitionBy("pattern_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = parts.groupBy("pattern_no", "part").count()
+    before = counts.select("pattern_no", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    in_part = Window.partitionBy("pattern_no", "part").orderBy("path", "file_id")
+    numbered = parts.withColumn("n", F.row_number().over(in_part)).join(before, ["pattern_no", "part"])
+    return numbered.select("pattern_no", (F.col("n") + F.col("before")).cast("int").alias("pos"), "file_id", "path")
 
 
 def repeated_file_listings(export_files: DataFrame) -> DataFrame:

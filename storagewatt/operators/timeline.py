@@ -29,33 +29,32 @@ def parsed_samples(
     sites: DataFrame,
     extra_cols: list[str] | None = None,
     place_ambiguous: bool = False,
-    zones: list[str] | None = None,
 ) -> DataFrame:
     """Telemetry rows with their parsed time (see ``with_sample_time``) in the site's zone."""
     cols = ["file_id", "row_no", "site_id", "ts_text"] + list(extra_cols or [])
     site_zones = sites.select("site_id", "timezone")
     return with_sample_time(
-        telemetry.select(*cols).join(site_zones, "site_id", "left"), "ts_text", "timezone", place_ambiguous, zones
+        telemetry.select(*cols).join(site_zones, "site_id", "left"), "ts_text", "timezone", place_ambiguous
     )
 
 
-def sample_times(telemetry: DataFrame, sites: DataFrame, zones: list[str] | None = None) -> DataFrame:
+def sample_times(telemetry: DataFrame, sites: DataFrame) -> DataFrame:
     """Every telemetry row with its instant, site wall time and local day (nulls when not placed)."""
-    return parsed_samples(telemetry, sites, zones=zones).select(
+    return parsed_samples(telemetry, sites).select(
         "file_id", "row_no", "site_id", F.col("ts_text").alias("timestamp_text"), "ts", "local_time", "day"
     )
 
 
-def unparsable_timestamps(telemetry: DataFrame, sites: DataFrame, zones: list[str] | None = None) -> DataFrame:
+def unparsable_timestamps(telemetry: DataFrame, sites: DataFrame) -> DataFrame:
     """Rows whose time text is null or not valid time text: file_id, row_no, site_id, timestamp_text."""
     return (
-        parsed_samples(telemetry, sites, zones=zones)
+        parsed_samples(telemetry, sites)
         .filter(~F.col("time_valid"))
         .select("file_id", "row_no", "site_id", F.col("ts_text").alias("timestamp_text"))
     )
 
 
-def ambiguous_local_times(telemetry: DataFrame, sites: DataFrame, zones: list[str] | None = None) -> DataFrame:
+def ambiguous_local_times(telemetry: DataFrame, sites: DataFrame) -> DataFrame:
     """Naive wall times the site zone repeats or skips: site_id, timestamp_text, kind, n_rows."""
     # A site's rows with one text share one verdict, so the verdict is taken per
     # (site, text) group and the groups without one are dropped after the
@@ -64,7 +63,7 @@ def ambiguous_local_times(telemetry: DataFrame, sites: DataFrame, zones: list[st
     # Only valid naive text can be ambiguous; that test reads the text alone, so it
     # is cheap to push down and trims the rows sent to the aggregation.
     return (
-        parsed_samples(telemetry, sites, zones=zones)
+        parsed_samples(telemetry, sites)
         .filter(F.col("time_valid") & ~F.col("zoned"))
         .groupBy("site_id", F.col("ts_text").alias("timestamp_text"))
         .agg(F.max("ambiguity").alias("kind"), F.count_if(F.col("ambiguity").isNotNull()).alias("n_rows"))

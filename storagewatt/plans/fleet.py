@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storagewatt.functions.tags import TagGrammar
-from storagewatt.functions.timeparse import MAX_LITERAL_ZONES
 from storagewatt.operators import energy, files, reports, timeline, topology
 from storagewatt.session import stored
 from storagewatt.sources.tables import FleetTables
@@ -48,7 +47,6 @@ class FleetFacts:
     """What the plan needs to know before it runs: sizes and names, not data.
 
     * ``site_count`` decides whether per-site tables are broadcast;
-    * ``zones`` are the zone ids in use (at most ``MAX_LITERAL_ZONES + 1`` are kept);
     * ``power_fields`` are the telemetry columns holding any power tag, so the
       scan reads only those (bounded by the telemetry width);
     * ``channel_bytes`` is about the size of all sites' channel lists.
@@ -58,16 +56,12 @@ class FleetFacts:
     """
 
     site_count: int
-    zones: list[str]
     power_fields: list[str]
     channel_bytes: int
 
     @staticmethod
     def of(tables: FleetTables, grammar: TagGrammar = TagGrammar()) -> "FleetFacts":
-        row = tables.sites.agg(
-            F.count("*").alias("n"),
-            F.slice(F.collect_set("timezone"), 1, MAX_LITERAL_ZONES + 1).alias("zones"),
-        ).first()
+        sites = tables.sites.count()
         known = set(tables.signal_fields())
         tags = topology.site_tags(tables.export_columns, tables.export_files)
         # Each channel takes its tag, its group and some 40 bytes of numbers and offsets.
@@ -75,7 +69,7 @@ class FleetFacts:
             F.collect_set("field").alias("fields"), F.sum(2 * F.octet_length("tag") + 40).alias("bytes")
         ).first()
         return FleetFacts(
-            int(row["n"]), list(row["zones"] or []), sorted(f for f in power["fields"] if f in known), int(power["bytes"] or 0)
+            sites, sorted(f for f in power["fields"] if f in known), int(power["bytes"] or 0)
         )
 
 
@@ -118,14 +112,10 @@ class FleetEnergy:
     def site_count(self) -> int:
         return self.facts.site_count
 
-    @property
-    def zones(self) -> list[str]:
-        return self.facts.zones
-
     def parsed(self, extra_cols: list[str] | None = None) -> DataFrame:
         """Telemetry rows parsed in their site's zone, carrying ``extra_cols``."""
         return timeline.parsed_samples(
-            self.tables.telemetry, self.per_site(self.tables.sites), extra_cols, self.lenient_local_times, self.zones
+            self.tables.telemetry, self.per_site(self.tables.sites), extra_cols, self.lenient_local_times
         )
 
     def per_site(self, df: DataFrame) -> DataFrame:

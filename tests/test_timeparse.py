@@ -81,10 +81,15 @@ def test_lenient_placement(spark):
     assert rows[1]["local_time"] == dt.datetime(2024, 10, 6, 3, 30)
 
 
-def test_literal_zones_give_the_same_result(spark):
-    rows = [(t, z) for t, z, _, _ in CASES]
-    df = spark.createDataFrame(rows, "ts_text string, timezone string")
-    a = with_sample_time(df).select("ts_us", "local_time", "ambiguity").collect()
-    b = with_sample_time(df, zones=sorted({z for _, z in rows})).select("ts_us", "local_time", "ambiguity").collect()
-    c = with_sample_time(df, zones=["Australia/Sydney"]).select("ts_us", "local_time", "ambiguity").collect()
-    assert a == b == c
+def test_parsing_does_not_depend_on_the_session_zone(spark):
+    df = spark.createDataFrame([(t, z) for t, z, _, _ in CASES], "ts_text string, timezone string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+
+    def parsed(zone: str) -> list:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        return with_sample_time(df).select("ts_us", "local_time", "day", "ambiguity").collect()
+
+    try:
+        assert parsed("UTC") == parsed("Australia/Lord_Howe") == parsed("America/St_Johns")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
