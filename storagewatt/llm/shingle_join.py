@@ -12,14 +12,15 @@ boilerplate from pairing documents.
 Only connections matter, not every pair inside a group of copies. Documents are first compared
 with one leader per n-gram, the one with the fewest n-grams of its own: copies edited in different
 places are all closest to the original. Then the pairs that are still unconnected are compared,
-all but those that cannot be alike. Each fragment is cut into cells, and a pair shares at most the
-smaller count of each cell, n-grams that occur nowhere else left out. Copies edited in different
-places lack different n-grams, so their counts differ in many cells.
+all but those that cannot be alike. Each fragment deals its n-grams over some bits and keeps
+whether each bit got an odd number of them. Where the bits of two sets differ, at least one n-gram
+belongs to one of them alone, so the differing bits count what a pair does not share, at least.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ from storagewatt.llm.tables import stored
 from storagewatt.llm.texts import text_bytes, text_slices, word_shingles
 
 FRAGMENTS = 8
-#: Cells of each fragment.
-CELLS = 2
+#: Words of 64 parity bits for each fragment.
+PARITY_WORDS = 2
 
 
 class Likeness:
@@ -113,32 +114,34 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     n = F.col("n")
     partners = sizes.where("n > 0").join(own, "key", "left").where(like.first(n) - F.coalesce("own", F.lit(0)) >= like.needed(n))
 
-    bits = (FRAGMENTS * CELLS).bit_length() - 1
+    fragment_bits, parity_bits = FRAGMENTS.bit_length() - 1, 64 * PARITY_WORDS
+
+    def parities(shingles: np.ndarray) -> np.ndarray:
+        """Per fragment, which of its bits an odd number of n-grams falls on."""
+        bit = (shingles >> np.uint64(64 - fragment_bits)) * np.uint64(parity_bits) + shingles % np.uint64(parity_bits)
+        odd = np.bincount(bit.astype(np.int64), minlength=FRAGMENTS * parity_bits) % 2
+        return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(FRAGMENTS, PARITY_WORDS)
 
     def fragments(keys: np.ndarray, sets: list[np.ndarray]) -> tuple:
-        counts = [c for s in sets for c in np.bincount((s >> np.uint64(64 - bits)).astype(np.int64), minlength=FRAGMENTS * CELLS).reshape(FRAGMENTS, CELLS)]
-        cuts = [np.searchsorted(s, np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(64 - FRAGMENTS.bit_length() + 1)) for s in sets]
+        parity = [p for s in sets for p in parities(s)]
+        cuts = [np.searchsorted(s, np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(64 - fragment_bits)) for s in sets]
         parts = [p.view(np.int64) for s, c in zip(sets, cuts, strict=True) for p in np.split(s, c)]
         before = [b for c in cuts for b in (0, *c)]
         n = np.repeat(np.array([len(s) for s in sets], np.int32), FRAGMENTS)
-        return np.repeat(keys, FRAGMENTS), n, np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(sets)), np.array(before, np.int32), pa.array(counts, pa.list_(pa.int32())), pa.array(parts, pa.list_(pa.int64()))
+        return np.repeat(keys, FRAGMENTS), n, np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(sets)), np.array(before, np.int32), pa.array(parity, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int64()))
 
     texts = keyed.where("text is not null").select("key", "text").dropDuplicates(["key"])
-    slices = _sets(texts.join(partners.select("key"), "key", "left_semi"), width, "key long, n int, fragment int, before int, cells array<int>, shingles array<long>", fragments)
+    slices = _sets(texts.join(partners.select("key"), "key", "left_semi"), width, "key long, n int, fragment int, before int, parity array<long>, shingles array<long>", fragments)
     slices = stored(slices, "set-fragments")
 
     each = slices.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("other"))
-    cell = F.shiftrightunsigned("shingle", 64 - bits)
-    alone = each.where("key = other").groupBy("key", F.floor(cell / CELLS).cast("int").alias("fragment"))
-    alone = alone.agg(F.array(*(F.count_if(cell % CELLS == i).cast("int") for i in range(CELLS))).alias("alone"))
-    held = F.when(F.col("alone").isNull(), F.col("cells")).otherwise(F.zip_with("cells", "alone", lambda all_, own_: all_ - own_))
-    profiles = slices.select("key", "n", "fragment", "cells").join(alone, ["key", "fragment"], "left").groupBy("key", "n")
-    profiles = profiles.agg(F.flatten(F.sort_array(F.collect_set(F.struct("fragment", held.alias("held"))))["held"]).alias("cells"))
-    profiles = profiles.withColumn("shared", F.aggregate("cells", F.lit(0), lambda sum_, c: sum_ + c))
+    alone = each.where("key = other").groupBy("key").agg(F.count("*").alias("alone"))
+    profiles = slices.groupBy("key", "n").agg(F.flatten(F.sort_array(F.collect_set(F.struct("fragment", "parity")))["parity"]).alias("parity"))
+    profiles = profiles.join(alone, "key", "left").withColumn("shared", n - F.coalesce("alone", F.lit(0))).drop("alone")
     profiles = stored(profiles.where(100 * F.col("shared") >= percent * n), "set-profiles")
 
     shown = F.slice("shingles", F.lit(1), F.greatest(F.lit(0), like.first(n) - F.col("before")))
-    heads = slices.select("key", F.explode(shown).alias("shingle")).distinct().join(profiles.drop("cells"), "key")
+    heads = slices.select("key", F.explode(shown).alias("shingle")).distinct().join(profiles.drop("parity"), "key")
     common = heads.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     of_key = Window.partitionBy("key")
     ranked = heads.join(common, "shingle").select(
@@ -147,17 +150,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     postings = ranked.where(F.col("place") <= F.col("all") - like.needed(n) + 1)
     postings = stored(postings.select("shingle", F.struct((n - F.col("shared")).alias("alone"), "key", "n", "shared").alias("set")), "postings")
 
-    def possible(a: str, b: str, most: Column | None = None) -> Column:
-        """Whether two sets could be alike if they shared ``most`` n-grams, or all that are not unique to one."""
-        most = F.least(f"{a}.shared", f"{b}.shared") if most is None else most
-        return 100 * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
-
-    def ordered(a: str, b: str) -> list[Column]:
-        return [F.least(f"{a}.key", f"{b}.key").alias("a"), F.greatest(f"{a}.key", f"{b}.key").alias("b")]
-
     leaders = postings.groupBy("shingle").agg(F.min("set").alias("lead"))
-    tried = postings.join(leaders, "shingle").where((F.col("lead.key") != F.col("set.key")) & possible("lead", "set"))
-    tried = stored(tried.select(*ordered("lead", "set")).distinct(), "leader-pairs")
+    most = F.least("lead.shared", "set.shared")
+    tried = postings.join(leaders, "shingle").where((F.col("lead.key") != F.col("set.key")) & (100 * most >= percent * (F.col("lead.n") + F.col("set.n") - most)))
+    tried = stored(tried.select(F.least("lead.key", "set.key").alias("a"), F.greatest("lead.key", "set.key").alias("b")).distinct(), "leader-pairs")
     links = stored(_linked(tried, slices, percent), "leader-links")
     labels = connected_components(links)
 
@@ -165,14 +161,19 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     placed = stored(placed.select("shingle", "set", F.coalesce("component", "key").alias("component")), "placed-postings")
     groups = placed.groupBy("shingle", "component").agg(F.count("*").alias("members")).groupBy("shingle")
     groups = groups.agg(F.max_by("component", "members").alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    open_ = placed.join(groups.select("shingle", "main"), "shingle")
-    open_ = open_.join(profiles.select(F.col("key").alias("of"), "cells"), F.col("set.key") == F.col("of")).drop("of")
-    open_ = stored(open_, "open-postings")
-    apart = open_.where("component != main").select("shingle", F.col("set").alias("one"), F.col("component").alias("of_one"), F.col("cells").alias("of_cells"))
-    in_cells = sum((F.least(F.get("of_cells", F.lit(i)), F.get("cells", F.lit(i))) for i in range(FRAGMENTS * CELLS)), F.lit(0))
-    rest = apart.join(open_.drop("main"), "shingle")
-    rest = rest.where((F.col("of_one") != F.col("component")) & possible("one", "set") & possible("one", "set", in_cells))
-    rest = rest.select(*ordered("one", "set")).distinct()
+    # Alike sets differ in size by one step at most. Plain columns keep the comparison in compiled code.
+    step = F.floor(F.log("n") / (log(100 / percent) + 1e-6))
+    words = [f"parity_{i}" for i in range(FRAGMENTS * PARITY_WORDS)]
+    bits = profiles.select("key", *(F.get("parity", F.lit(i)).alias(w) for i, w in enumerate(words)))
+    open_ = placed.join(groups.select("shingle", "main"), "shingle").select("shingle", "component", "main", "set.key", "set.n", "set.shared", step.alias("step"))
+    open_ = stored(open_.join(bits, "key"), "open-postings")
+    apart = open_.where("component != main").withColumn("step", F.explode(F.array(*(F.col("step") + d for d in (-1, 0, 1)))))
+    apart = apart.select("shingle", "step", *(F.col(c).alias(f"its_{c}") for c in ("component", "key", "n", "shared", *words)))
+    differing = sum((F.bit_count(F.col(f"its_{w}").bitwiseXOR(F.col(w))) for w in words), F.lit(0))
+    # Two sets share half of what their sizes add up to beyond what they do not share.
+    most = F.least("its_shared", "shared", (F.col("its_n") + n - differing) / 2)
+    rest = apart.join(open_.drop("main"), ["shingle", "step"]).where((F.col("its_component") != F.col("component")) & (100 * most >= percent * (F.col("its_n") + n - most)))
+    rest = rest.select(F.least("its_key", "key").alias("a"), F.greatest("its_key", "key").alias("b")).distinct()
     more = stored(_linked(stored(rest, "open-pairs"), slices, percent), "open-links")
     if more.limit(1).count():
         labels = connected_components(links.unionByName(more))
