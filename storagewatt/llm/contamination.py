@@ -4,7 +4,7 @@ A short item can lie inside a document hundreds of times its size, so their simi
 nothing. What counts is the share of the item's shingles that the document holds. The
 sketch of an item is its smallest shingle hashes. Items are partitioned by size, and a
 partition's sketches are long enough that a document holding the wanted share must hold at
-least one hash of the sketch. The exact shares of those candidates are then counted.
+least one hash of the sketch. The exact shares of those pairs, and of no others, are then counted.
 """
 
 from __future__ import annotations
@@ -53,22 +53,22 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 5, contai
     """
     sized = items.select("item_id", "text").distinct().withColumn("words", _words(F.col("text"))).where(F.size("words") > 0)
     shingles = F.coalesce(_runs(width), F.array(F.xxhash64("words")))
-    sized = sized.select("item_id", shingles.alias("shingles"), F.least(F.size("words"), F.lit(width)).alias("width"))
+    sized = sized.select(F.monotonically_increasing_id().alias("item"), "item_id", shingles.alias("shingles"), F.least(F.size("words"), F.lit(width)).alias("width"))
     sized = stored(sized.withColumn("n_shingles", F.size("shingles")), "item-shingle-sets")
     widths = sorted({width, *(r["width"] for r in sized.select("width").distinct().collect())})
     largest = F.pow(2, F.floor(F.log2("n_shingles")) + 1) - 1
     misses = F.floor(largest * (1 - containment) + 1e-9).cast("int")
-    sketch = sized.select(F.explode(F.slice(F.array_sort("shingles"), F.lit(1), misses + 1)).alias("shingle")).distinct()
+    sketch = sized.select("item", F.explode(F.slice(F.array_sort("shingles"), F.lit(1), misses + 1)).alias("shingle"))
     sketch = stored(sketch, "item-sketches")
 
     texts = docs.select(F.xxhash64("text", F.length("text")).alias("text_key"), "text").where("text is not null")
     held = _each_shingle(_with_shingles(texts, widths), "text_key")
-    candidates = stored(held.join(sketch, "shingle", "left_semi").select("text_key").distinct(), "contamination-candidates")
+    candidates = stored(held.join(sketch, "shingle").select("text_key", "item").distinct(), "contamination-candidates")
 
-    again = texts.join(candidates, "text_key", "left_semi")
-    item_shingles = stored(_each_shingle(sized, "item_id", "n_shingles"), "item-shingles")
-    shared = _each_shingle(_with_shingles(again, widths), "text_key").join(item_shingles, "shingle")
-    counts = shared.groupBy("text_key", "item_id", "n_shingles").agg(F.countDistinct("shingle").alias("n_shared"))
+    again = texts.join(candidates.select("text_key").distinct(), "text_key", "left_semi")
+    wanted = stored(candidates.join(_each_shingle(sized, "item", "item_id", "n_shingles"), "item"), "candidate-shingles")
+    shared = _each_shingle(_with_shingles(again, widths), "text_key").join(wanted, ["text_key", "shingle"])
+    counts = shared.groupBy("text_key", "item", "item_id", "n_shingles").agg(F.countDistinct("shingle").alias("n_shared"))
     hits = stored(counts.where(F.col("n_shared") >= F.col("n_shingles") * containment - 1e-9), "contamination-hits")
 
     keys = docs.select("doc_id", F.xxhash64("text", F.length("text")).alias("text_key"))

@@ -1,13 +1,13 @@
 """Nearest neighbours by largest inner product, with multiprobe p-stable hashing.
 
-Each table cuts a few random projections of a vector into slots; the slots together are its
-bucket. From a query's own projections follows how likely a near vector lies in each
-bucket. A query visits buckets in that order, its own and then those with one or more slots
-changed, until a near vector is likely enough to be among them. The candidates of all
+Each table cuts a few random projections of a vector into slots of a set width; the slots
+together are its bucket. From a query's own projections follows how likely a near vector lies
+in each bucket. A query visits buckets in that order, its own and then those with one or more
+slots changed, until a near vector is likely enough to be among them. The candidates of all
 tables are merged and ranked by their exact inner products.
 
-Rows and queries meet in blocks of bounded size, dealt out by a hash of the id, so vectors
-crowded into one bucket still spread over all tasks.
+Rows and queries are shuffled by bucket, so a query meets only what it visits. Buckets with
+very many vectors are split, and their visitors go to every piece.
 """
 
 from __future__ import annotations
@@ -23,57 +23,90 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storagewatt.llm.tables import stored
+from storagewatt.llm.texts import BASE, mix64
 
-SLOTS = np.array([-1, 0])
-_normal = np.vectorize(lambda x: 0.5 * (1 + erf(x / 2**0.5)))
+#: Width of a slot in deviations of the projected vectors. One hash then tells about one bit.
+SLOT_WIDTH = 2.0
+#: Queries compared with a bucket at a time.
+QUERY_ROWS = 256
+_normal = np.vectorize(lambda x: 0.5 * (1 + erf(x / 2**0.5)), otypes=[float])
 
 
 @dataclass(frozen=True)
 class HashTables:
-    """Projections (tables x dimensions x hashes), where their slots start, how wide slots are, and a usual vector's length."""
+    """Projections (tables x dimensions x hashes), how far slots are shifted and how wide they are, and a usual vector's length."""
 
     directions: np.ndarray
-    offsets: np.ndarray
+    shifts: np.ndarray
     widths: np.ndarray
     length: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, tables: int, hashes: int, seed: int = 11) -> HashTables:
-        """Random directions, with the slot borders at the sample's medians and slots of four deviations."""
-        directions = np.random.default_rng(seed).normal(size=(tables, sample.shape[1], hashes))
-        projected = sample @ directions
-        length = float(np.sqrt((sample**2).sum(axis=1).mean()))
-        return cls(directions, np.median(projected, axis=1), 4 * np.maximum(projected.std(axis=1), 1e-9), length)
+        """Random directions and shifts, with slots as wide as the sample's projections call for."""
+        rng = np.random.default_rng(seed)
+        directions = rng.normal(size=(tables, sample.shape[1], hashes))
+        widths = SLOT_WIDTH * np.maximum((sample @ directions).std(axis=1), 1e-9)
+        return cls(directions, rng.uniform(size=widths.shape) * widths, widths, float(np.sqrt((sample**2).sum(axis=1).mean())))
+
+    @staticmethod
+    def _numbers(table: int, slots: np.ndarray) -> np.ndarray:
+        """One number for each row of slots in a table."""
+        number = np.full(len(slots), table + 1, np.uint64)
+        for column in slots.T:
+            number = mix64(number * BASE + column.astype(np.int64).view(np.uint64))
+        return number.view(np.int64)
 
     def buckets(self, x: np.ndarray) -> np.ndarray:
-        """The bucket number of every row in every table (rows x tables)."""
-        slots = np.floor(((x @ self.directions) - self.offsets[:, None]) / self.widths[:, None])
-        bits = np.clip(slots, SLOTS[0], SLOTS[-1]).astype(np.int64) - SLOTS[0]
-        return (bits @ (1 << np.arange(bits.shape[2]))).T
+        """The bucket of every row in every table (rows x tables)."""
+        slots = np.floor((x @ self.directions + self.shifts[:, None]) / self.widths[:, None])
+        return np.stack([self._numbers(t, s) for t, s in enumerate(slots)], axis=1)
 
-    def visits(self, query: np.ndarray, likeness: float, success: float) -> list[np.ndarray]:
-        """Per table, the buckets to visit, likeliest first, until they hold a near vector with chance ``success``.
+    def visits(self, query: np.ndarray, likeness: float, success: float) -> np.ndarray:
+        """The buckets to visit in all tables, likeliest first in each, until they hold a near vector with chance ``success``.
 
         ``likeness`` is the cosine expected between the query and its neighbours.
         """
         out = []
         pointing = query / np.linalg.norm(query) * likeness * self.length
-        for directions, offsets in zip(self.directions, self.offsets, strict=True):
-            # A near vector is the query's direction, as far as they are alike, and a random rest.
-            below = _normal((offsets - pointing @ directions) / (self.length * np.sqrt(1 - likeness**2)))
-            chance = np.ones(1)
-            for p in below:
-                chance = np.concatenate([chance * p, chance * (1 - p)])
-            # The last hash is the highest bit of the bucket number, as in ``buckets``.
-            order = np.argsort(-chance, kind="stable")
-            out.append(order[: int(np.searchsorted(np.cumsum(chance[order]), success)) + 1])
-        return out
+        # A near vector is the query's direction, as far as they are alike, and a random rest.
+        spread = self.length * np.sqrt(1 - likeness**2)
+        for table, (directions, shifts, widths) in enumerate(zip(self.directions, self.shifts, self.widths, strict=True)):
+            chance, slots = np.ones(1), np.zeros((1, 0))
+            for middle, shift, width in zip(pointing @ directions, shifts, widths, strict=True):
+                near = np.arange(np.floor((middle - 4 * spread + shift) / width), np.floor((middle + 4 * spread + shift) / width) + 1)
+                below = _normal((np.append(near, near[-1] + 1) * width - shift - middle) / spread)
+                slots = np.column_stack([np.repeat(slots, len(near), axis=0), np.tile(near, len(chance))])
+                chance = np.outer(chance, np.diff(below)).ravel()
+                # What is left out here is too unlikely to be visited in the end.
+                order = np.argsort(-chance, kind="stable")
+                order = order[: int(np.searchsorted(np.cumsum(chance[order]), 1 - (1 - success) / 4)) + 1]
+                chance, slots = chance[order], slots[order]
+            out.append(self._numbers(table, slots[: int(np.searchsorted(np.cumsum(chance), success)) + 1]))
+        return np.concatenate(out)
 
 
 def _matrix(column) -> np.ndarray:
     return np.stack([np.asarray(v, np.float64) for v in column]) if len(column) else np.zeros((0, 0))
 
 
+def _best(q: np.ndarray, query_ids: np.ndarray, x: np.ndarray, vec_ids: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
+    """Each query's ``k`` best rows of ``x``, ties to the smaller id, itself left out."""
+    for at in range(0, len(q), QUERY_ROWS):
+        some, ids = q[at : at + QUERY_ROWS], query_ids[at : at + QUERY_ROWS]
+        scores = some @ x.T
+        scores[ids[:, None] == vec_ids[None, :]] = -np.inf
+        least = -np.partition(-scores, k - 1, axis=1)[:, k - 1] if len(x) > k else np.full(len(some), -np.inf)
+        # Equal vectors may differ in the last bits here, so near ties stay until they are scored once more.
+        slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(least), least, 0)))
+        i, j = np.nonzero((scores >= (least - slack)[:, None]) & np.isfinite(scores))
+        exact = np.concatenate([(some[i[n : n + 65536]] * x[j[n : n + 65536]]).sum(axis=1) for n in range(0, len(i), 65536)] or [np.zeros(0)])
+        order = np.lexsort((vec_ids[j], -exact, i))
+        place = np.arange(len(order)) - np.searchsorted(i[order], i[order])
+        order = order[place < k]
+        yield pd.DataFrame({"query_id": ids[i[order]], "vec_id": vec_ids[j[order]], "score": exact[order]})
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     is_query: Column,
@@ -82,96 +115,82 @@ def nearest_neighbours(
     success: float = 0.86,
     bucket_rows: int = 256,
     sample_rows: int = 4096,
-    block_rows: int = 1024,
+    piece_rows: int = 4096,
 ) -> DataFrame:
     """query_id, rank (from 1), vec_id and score (inner product) of each query's ``k`` nearest rows found.
 
-    ``vectors`` has vec_id and embedding; ``is_query`` marks the queries. Hash borders and the
+    ``vectors`` has vec_id and embedding; ``is_query`` marks the queries. Slot widths and the
     expected likeness come from at most ``sample_rows`` rows; every row is indexed. Vectors
     that are null, all zero, or hold null, NaN or infinite numbers take no part, nor do those
     of another length than most. Repeated rows count once, ties go to the smaller vec_id, and a
-    row is never its own neighbour. A table without usable vectors gives no rows.
+    row is never its own neighbour. A query whose buckets hold fewer than ``k`` others is
+    compared with all rows. A table without usable vectors gives no rows.
     """
     v = F.col("embedding")
     usable = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & usable).select("vec_id", v.cast("array<double>").alias("embedding"), F.coalesce(is_query, F.lit(False)).alias("is_query")).distinct()
     rows = stored(rows, "vectors")
     result = "query_id long, vec_id long, score double"
-    size = rows.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n"), F.sum(F.col("is_query").cast("long")).alias("queries")).orderBy(F.desc("n"), "size").first()
+    size = rows.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     if size is None:
         return vectors.sparkSession.createDataFrame([], result).select("query_id", F.lit(1).alias("rank"), "vec_id", "score")
     rows = rows.where(F.size("embedding") == size["size"])
     picked = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vec_id", "embedding").toPandas()
     sample_ids, sample = picked["vec_id"].to_numpy(), _matrix(picked["embedding"])
-    hashes = HashTables.fit(sample, tables, max(1, min(20, round(np.log2(max(2, size["n"] / bucket_rows))))))
+    hashes = HashTables.fit(sample, tables, max(1, min(30, round(np.log2(max(2, size["n"] / bucket_rows))))))
     share = min(len(sample), max(1, ceil(k * len(sample) / size["n"])))
     shared = vectors.sparkSession.sparkContext.broadcast((hashes, sample_ids, sample))
-    row_blocks, query_blocks = ceil(size["n"] / block_rows), ceil(max(1, size["queries"]) / (2 * block_rows))
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables_ = shared.value[0]
         for batch in batches:
             if batch.num_rows:
                 x = batch.column("embedding").flatten().to_numpy().reshape(batch.num_rows, -1)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(tables_.buckets(x)), pa.list_(pa.int64()))], [*batch.schema.names, "buckets"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(shared.value[0].buckets(x)), pa.list_(pa.int64()))], [*batch.schema.names, "buckets"])
 
     def planned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Buckets to visit (one list, with each table's number in the high bits), the best of the sample, and the bound it sets."""
-        tables_, ids, some = shared.value
+        """The buckets to visit. How alike a query's neighbours are is read off the sample."""
+        hashes_, ids, some = shared.value
         lengths = np.linalg.norm(some, axis=1)
         for batch in batches:
-            visits, floors, near_ids, near_scores = [], [], [], []
+            visits = []
             for one, q in zip(batch.column("vec_id").to_pylist(), batch.column("embedding").to_pylist(), strict=True):
-                q = np.array(q)
-                scores = np.where(ids == one, -np.inf, some @ q)
-                best = np.argsort(-scores, kind="stable")[:k]
-                best = best[np.isfinite(scores[best])]
-                floors.append(scores[best[-1]] if len(best) == k else -np.inf)
-                near_ids.append(ids[best])
-                near_scores.append((q * some[best]).sum(axis=1))
-                cosines = -np.sort(-np.where(ids == one, -1, scores / lengths / np.linalg.norm(q)))
-                likeness = float(np.clip(cosines[share - 1], 0, 0.999))
-                visits.append(np.concatenate([b + (t << 32) for t, b in enumerate(tables_.visits(q, likeness, success))]))
-            added = {
-                "visits": pa.array(visits, pa.list_(pa.int64())),
-                "floor": pa.array(floors, pa.float64()),
-                "near_ids": pa.array(near_ids, pa.list_(pa.int64())),
-                "near_scores": pa.array(near_scores, pa.list_(pa.float64())),
-            }
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added.values()], [*batch.schema.names, *added])
+                cosines = -np.sort(-np.where(ids == one, -1, some @ np.array(q) / lengths / np.linalg.norm(q)))
+                visits.append(hashes_.visits(np.array(q), float(np.clip(cosines[share - 1], 0, 0.999)), success))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(visits, pa.list_(pa.int64()))], [*batch.schema.names, "buckets"])
 
     def near(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(block):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
-        q, x, buckets = _matrix(queries["embedding"]), _matrix(block["embedding"]), np.stack(block["buckets"].to_numpy())
-        visitor = np.repeat(np.arange(len(q)), queries["visits"].map(len))
-        visited = np.concatenate(queries["visits"].to_numpy())
-        order = np.argsort(visited, kind="stable")
-        visitor, visited = visitor[order], visited[order]
-        scores = np.full((len(q), len(x)), -np.inf)
-        for t in range(buckets.shape[1]):
-            for bucket in np.unique(buckets[:, t]):
-                a, b = np.searchsorted(visited, [bucket + (t << 32), bucket + (t << 32) + 1])
-                if b > a:
-                    members = np.flatnonzero(buckets[:, t] == bucket)
-                    scores[np.ix_(visitor[a:b], members)] = q[visitor[a:b]] @ x[members].T
-        query_ids, vec_ids = queries["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        scores[query_ids[:, None] == vec_ids[None, :]] = -np.inf
-        least = queries["floor"].to_numpy()
-        if len(x) > k:
-            least = np.maximum(least, -np.partition(-scores, k - 1, axis=1)[:, k - 1])
-        # Equal vectors may differ in the last bits here, so near ties stay and are scored once more.
-        i, j = np.nonzero((scores >= least[:, None] - 1e-9 * (1 + np.abs(np.where(np.isfinite(least), least, 0)))[:, None]) & np.isfinite(scores))
-        return pd.DataFrame({"query_id": query_ids[i], "vec_id": vec_ids[j], "score": (q[i] * x[j]).sum(axis=1)})
-
-    shape = "vec_id long, embedding array<double>"
-    index = rows.select("vec_id", "embedding").mapInArrow(indexed, f"{shape}, buckets array<long>")
-    index = index.withColumn("row_block", F.pmod(F.xxhash64("vec_id"), F.lit(row_blocks))).withColumn("query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))))
-    plans = rows.where("is_query").select("vec_id", "embedding").mapInArrow(planned, f"{shape}, visits array<long>, floor double, near_ids array<long>, near_scores array<double>")
-    plans = stored(plans, "query-plans")
-    sampled = plans.select(F.col("vec_id").alias("query_id"), F.explode(F.arrays_zip("near_ids", "near_scores")).alias("near")).select("query_id", F.col("near.near_ids").alias("vec_id"), F.col("near.near_scores").alias("score"))
-    plans = plans.drop("near_ids", "near_scores").withColumn("query_block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(query_blocks))).withColumn("row_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(row_blocks - 1).cast("long"))))
-    found = plans.groupBy("query_block", "row_block").cogroup(index.groupBy("query_block", "row_block")).applyInPandas(near, result)
-    found = found.unionByName(sampled).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        found = [pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
+        members = block.groupby("bucket").indices
+        for bucket, visitors in queries.groupby("bucket").indices.items():
+            if bucket in members:
+                q, x = queries.iloc[visitors], block.iloc[members[bucket]]
+                found += _best(_matrix(q["embedding"]), q["vec_id"].to_numpy(), _matrix(x["embedding"]), x["vec_id"].to_numpy(), k)
+        return pd.concat(found)
+
+    def met(queries: DataFrame, index: DataFrame, parts: int) -> DataFrame:
+        """The best rows of each query in each of its buckets; both sides have vec_id, embedding, bucket and piece."""
+        part = F.pmod(F.xxhash64("bucket", "piece"), F.lit(parts)).alias("part")
+        sides = [side.select("vec_id", "embedding", "bucket", part).groupBy("part") for side in (queries, index)]
+        return sides[0].cogroup(sides[1]).applyInPandas(near, result)
+
+    shape = "vec_id long, embedding array<double>, buckets array<long>"
+    index = stored(rows.select("vec_id", "embedding").mapInArrow(indexed, shape), "vector-buckets").withColumn("bucket", F.explode("buckets"))
+    crowded = index.groupBy("bucket").count().where(F.col("count") > piece_rows).select("bucket", F.ceil(F.col("count") / piece_rows).alias("pieces"))
+    crowded = stored(crowded, "crowded-buckets")
+    pieces = F.coalesce("pieces", F.lit(1).cast("long"))
+    index = index.join(crowded, "bucket", "left").withColumn("piece", F.pmod(F.xxhash64("vec_id"), pieces))
+    queries = stored(rows.where("is_query").select("vec_id", "embedding").mapInArrow(planned, shape), "query-visits")
+    visits = queries.withColumn("bucket", F.explode("buckets")).join(crowded, "bucket", "left").withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
+    found = met(visits, index, ceil(tables * size["n"] / piece_rows)).distinct()
+    found = stored(found.withColumn("rank", rank).where(F.col("rank") <= k), "neighbours-found")
+
+    enough = found.where(F.col("rank") == min(k, size["n"] - 1)).select(F.col("query_id").alias("vec_id"))
+    short = stored(queries.select("vec_id", "embedding").join(enough, "vec_id", "left_anti"), "short-queries")
+    if short.limit(1).count():
+        blocks = ceil(size["n"] / piece_rows)
+        everything = rows.select("vec_id", "embedding", F.lit(0).alias("bucket"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("piece"))
+        asked = short.withColumn("bucket", F.lit(0)).withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+        whole = met(asked, everything, blocks).distinct().withColumn("rank", rank).where(F.col("rank") <= k)
+        found = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(whole)
+    return found.select("query_id", "rank", "vec_id", "score")

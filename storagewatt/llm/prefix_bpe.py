@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame
 from storagewatt.llm.texts import text_list, text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_LIMIT = 2_000_000
+#: Entries of each table of known results in a worker, and the longest piece kept there. Together they bound its memory.
+KNOWN_LIMIT = 250_000
+KEPT_LENGTH = 32
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -129,9 +131,14 @@ class TextEncoder:
         if len(self.known) > KNOWN_LIMIT:
             self.known.clear()
         pieces, known = self.pieces.findall(text), self.known
-        for piece in {p for p in pieces if p not in known}:
+        new = {p for p in pieces if p not in known}
+        for piece in new:
             known[piece] = np.array(self.encoder.encode(piece.encode()), "<u4").tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+        ids = b"".join(map(known.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > KEPT_LENGTH:
+                del known[piece]
+        return ids
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.encoder.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,7 +142,8 @@ def train_quality(stats: DataFrame, labels: DataFrame, size: int = 256, width: f
             if batch.num_rows:
                 z = model.features(_rows(batch))
                 total += z.T @ np.column_stack([z, batch.column("quality").to_numpy()])
-        slot = np.random.default_rng().integers(0, 16)
+        # A task that runs again after a loss must add to the same slot.
+        slot = TaskContext.get().partitionId() % 16
         yield pa.RecordBatch.from_arrays([pa.array([slot], pa.int32()), pa.array([total.ravel()], pa.list_(pa.float64()))], ["slot", "part"])
 
     total = _added(rows.mapInArrow(normal_sums, "slot int, part array<double>")).reshape(size + 1, size + 2)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from storagewatt.llm.tables import stored
+from storagewatt.llm.tables import free_name, stored
 from storagewatt.llm.texts import LOWER, RangeHasher, text_bytes, text_slices, word_bounds
 
 #: Runs that are compared: how many sentences, and how many words they need together. Shorter ones repeat by chance.
@@ -79,7 +79,7 @@ def remove_repeated_passages(docs: DataFrame, spans: tuple[tuple[int, int], ...]
 
     Adds n_sentences and n_removed (long). The first occurrence is the one in the smallest
     doc_id (null first), and in that text the earliest. Rows with one id count as one document.
-    A null text stays null. Empty texts, and texts with nothing repeated, stay as they are.
+    Columns that already have those names are replaced. A null text stays null. Empty texts, and texts with nothing repeated, stay as they are.
     """
     docs = docs.drop("n_sentences", "n_removed")
 
@@ -101,14 +101,15 @@ def remove_repeated_passages(docs: DataFrame, spans: tuple[tuple[int, int], ...]
     later = stored(later, "later-runs")
 
     names = docs.columns
-    joined = docs.withColumn("key", _key(docs)).join(later.withColumnRenamed("key", "later_key"), F.col("key") == F.col("later_key"), "left").select(*(docs[c] for c in names), "repeated")
+    key, listing = free_name(docs, "key"), free_name(docs, "repeated")
+    joined = docs.withColumn(key, _key(docs)).join(later.toDF(key, listing), key, "left").select(*(docs[c] for c in names), listing)
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 data, offsets = text_bytes(part)
                 s = Sentences(data, offsets)
-                repeated = part.column("repeated")
+                repeated = part.column(listing)
                 owner = np.repeat(np.arange(part.num_rows), np.diff(repeated.offsets.to_numpy()) if repeated.null_count < len(repeated) else 0)
                 listed = repeated.flatten().to_numpy().view(np.int64)
                 gone = np.zeros(len(s.first) + 1, np.int64)

@@ -16,6 +16,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called that."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def finished(spark: SparkSession, folder: str) -> str | None:
+    """A table that was written whole below ``folder``, if there is one."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder, and read back.
 

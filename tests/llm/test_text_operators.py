@@ -195,6 +195,55 @@ def test_neighbours_reach_brute_force_recall(spark):
     assert hits >= 0.9 * 75 * 10
 
 
+def test_hashing_finds_neighbours_in_a_crowded_cluster(spark):
+    """Hashes fitted on a small sample, a third of the vectors close together, and buckets split into pieces."""
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(60, 16))
+    x = centres[np.where(np.arange(6000) % 3 == 0, 0, rng.integers(0, 60, 6000))] + rng.normal(size=(6000, 16)) * 0.4
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0, k=10, sample_rows=256, bucket_rows=64, piece_rows=500).toPandas()
+    hits = 0
+    for q, group in found.groupby("query_id"):
+        scores = x @ x[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores, kind="stable")[:10]) & set(group["vec_id"]))
+        assert sorted(group["rank"]) == list(range(1, 11))
+    assert hits >= 0.9 * 300 * 10
+
+
+def test_few_vectors_are_all_found(spark):
+    df = spark.createDataFrame([(i, [float(i + 1), (-1.0) ** i * 50]) for i in range(6)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") < 2, k=20).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(q, v) for q in (0, 1) for v in range(6) if v != q}
+
+
+def test_passages_go_from_tables_with_any_column_names(spark):
+    shared = passage(9, 6)
+    df = spark.createDataFrame([(1, shared, "a", 7, "b"), (2, shared, "c", 8, "d")], "doc_id long, text string, key string, later_key int, repeated string")
+    found = {r.doc_id: r for r in sentence_spans.remove_repeated_passages(df).collect()}
+    assert (found[1].text, found[1].key, found[1].repeated) == (shared, "a", "b")
+    assert (found[2].text, found[2].key, found[2].later_key, found[2].repeated) == ("", "c", 8, "d")
+
+
+def test_contamination_equals_comparing_every_pair(spark):
+    rng = random.Random(3)
+    phrase = passage(200, 1)
+    items = [(k // 2, phrase + " " + passage(210 + k, rng.randint(1, 4))) for k in range(12)]
+    rows = []
+    for d in range(40):
+        words = items[rng.randrange(12)][1].split()
+        at = rng.randrange(len(words))
+        rows.append((d, " ".join([passage(300 + d, 2), *words[: at + 15], passage(400 + d, 1), *words[at + 15 :]])))
+
+    def shingles(text: str) -> set:
+        words = text.lower().replace(".", " ").split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    want = {(d, i) for d, text in rows for i, item in items if len(shingles(text) & shingles(item)) >= 0.8 * len(shingles(item))}
+    found = contamination.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and want
+
+
 def test_classifiers_tell_held_out_documents(spark, tables_dir):
     """Accuracy on documents whose labels were not learnt."""
     folder = tables_dir("sf0.1")
