@@ -148,7 +148,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     held = grams.join(common.hint("shuffle_hash"), "gram").groupBy("doc").agg(F.collect_set("gram").alias("grams"))
     held = stored(held, "grams-held")
 
-    def tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tuples(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+        """The samples of every text: the bytes around them with the document, or without them where each one lies."""
         for batch in batches:
             for part in text_slices(batch):
                 data, offsets = text_bytes(part)
@@ -157,24 +158,28 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                 at, text = at[known], text[known]
                 before = np.minimum(at - offsets[text], back)
                 after = np.minimum(offsets[text + 1] - at, length)
-                steps = np.arange(-back, length)
-                around = data[np.clip(at[:, None] + steps, 0, max(0, len(data) - 1))] if len(at) else np.zeros((0, back + length), np.uint8)
-                around[(steps < -before[:, None]) | (steps >= after[:, None])] = 0
                 same = mix64(RangeHasher.of_bytes(data).ranges(at - before, at + after) + (before * 128 + after).astype(np.uint64))
                 columns = {
                     "doc": pa.array(part.column("doc").to_numpy()[text]),
-                    "version": pa.array(part.column("version").to_numpy()[text]),
-                    "at": pa.array(at - offsets[text]),
                     "same": pa.array(same.view(np.int64)),
                     "before": pa.array(before.astype(np.int32)),
                     "after": pa.array(after.astype(np.int32)),
-                    "around": pa.FixedSizeBinaryArray.from_buffers(pa.binary(back + length), len(at), [None, pa.py_buffer(around.tobytes())]).cast(pa.binary()),
                 }
+                if whole:
+                    steps = np.arange(-back, length)
+                    around = data[np.clip(at[:, None] + steps, 0, max(0, len(data) - 1))] if len(at) else np.zeros((0, back + length), np.uint8)
+                    around[(steps < -before[:, None]) | (steps >= after[:, None])] = 0
+                    columns["around"] = pa.FixedSizeBinaryArray.from_buffers(pa.binary(back + length), len(at), [None, pa.py_buffer(around.tobytes())]).cast(pa.binary())
+                else:
+                    columns |= {"version": pa.array(part.column("version").to_numpy()[text]), "at": pa.array(at - offsets[text])}
                 yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
-    shape = "doc long, version long, at long, same long, before int, after int, around binary"
-    suffixes = stored(texts.join(held, "doc").select("doc", "version", "text", "grams").mapInArrow(tuples, shape), "suffix-tuples")
-    owners = suffixes.groupBy("same").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.min_by(F.struct("before", "after", "around"), "doc").alias("tuple"))
+    # The bytes around a sample are many times its place, so they are written once for all equal tuples.
+    # The places are found again from the texts, which costs less than storing the bytes with each.
+    sources = texts.join(held, "doc").select("doc", "version", "text", "grams")
+    shape = "doc long, same long, before int, after int"
+    owners = sources.mapInArrow(lambda batches: tuples(batches, True), f"{shape}, around binary").groupBy("same")
+    owners = owners.agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.min_by(F.struct("before", "after", "around"), "doc").alias("tuple"))
     owners = stored(owners.select("same", "first", "last", "tuple.*"), "distinct-tuples")
     shards = ceil(owners.count() / SHARD_TUPLES) or 1
 
@@ -192,7 +197,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     found = stored(found.unionByName(matched_strings(owners.join(crowded, "part", "left_semi"), length)), "repeated-tuples")
 
     every = F.lit((1 << (back + 1)) - 1)
-    hits = suffixes.select("doc", "version", "at", "same", "before", "after").join(found, "same")
+    places = sources.mapInArrow(lambda batches: tuples(batches, False), f"{shape}, version long, at long")
+    hits = places.join(found, "same")
     hits = hits.withColumn("starts", F.when(F.col("doc") > F.col("first"), every).otherwise(F.col("earlier"))).where("starts != 0")
     hits = hits.groupBy("doc", "version").agg(F.collect_set(F.struct("at", "before", "after", "starts")).alias("hits"))
     hits = stored(hits, "repeated-places")
