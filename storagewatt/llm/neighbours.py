@@ -6,8 +6,10 @@ in each bucket. A query visits buckets in that order, its own and then those wit
 slots changed, until a near vector is likely enough to be among them. The candidates of all
 tables are merged and ranked by their exact inner products.
 
-Rows and queries are shuffled by bucket, so a query meets only what it visits. Buckets with
-very many vectors are split, and their visitors go to every piece.
+Rows and queries are shuffled by bucket, so a query meets only what it visits. A bucket holds
+about as many vectors as one task compares at once: matrix products make that cheap, and a
+query then has few buckets to visit, however large the table is. Buckets with more vectors or
+visitors than that are split.
 """
 
 from __future__ import annotations
@@ -27,8 +29,10 @@ from storagewatt.llm.texts import BASE, mix64
 
 #: Width of a slot in deviations of the projected vectors. One hash then tells about one bit.
 SLOT_WIDTH = 2.0
-#: Queries compared with a bucket at a time.
-QUERY_ROWS = 256
+#: Fewest hashes in a table, so that small tables also give work to many tasks.
+LEAST_HASHES = 3
+#: Queries and vectors compared at a time.
+QUERY_ROWS, BLOCK_ROWS = 128, 16384
 _normal = np.vectorize(lambda x: 0.5 * (1 + erf(x / 2**0.5)), otypes=[float])
 
 
@@ -86,25 +90,42 @@ class HashTables:
         return np.concatenate(out)
 
 
-def _matrix(column) -> np.ndarray:
-    return np.stack([np.asarray(v, np.float64) for v in column]) if len(column) else np.zeros((0, 0))
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors of a column without nulls, one per row."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _best(q: np.ndarray, query_ids: np.ndarray, x: np.ndarray, vec_ids: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
-    """Each query's ``k`` best rows of ``x``, ties to the smaller id, itself left out."""
+def _least_copies(x: np.ndarray, vec_ids: np.ndarray, most: int) -> np.ndarray:
+    """Places of the rows of ``x`` in order of their ids, with only the first ``most`` of equal vectors."""
+    order = np.argsort(vec_ids, kind="stable")
+    whole = pd.Series([row.tobytes() for row in x[order]], dtype=object)
+    return order[(whole.groupby(whole).cumcount() < most).to_numpy()]
+
+
+def _best(q: np.ndarray, query_ids: np.ndarray, x: np.ndarray, vec_ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query id, row id and score of each query's ``k`` best rows of ``x``, ties to the smaller id, itself left out."""
     for at in range(0, len(q), QUERY_ROWS):
         some, ids = q[at : at + QUERY_ROWS], query_ids[at : at + QUERY_ROWS]
-        scores = some @ x.T
-        scores[ids[:, None] == vec_ids[None, :]] = -np.inf
-        least = -np.partition(-scores, k - 1, axis=1)[:, k - 1] if len(x) > k else np.full(len(some), -np.inf)
-        # Equal vectors may differ in the last bits here, so near ties stay until they are scored once more.
-        slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(least), least, 0)))
-        i, j = np.nonzero((scores >= (least - slack)[:, None]) & np.isfinite(scores))
-        exact = np.concatenate([(some[i[n : n + 65536]] * x[j[n : n + 65536]]).sum(axis=1) for n in range(0, len(i), 65536)] or [np.zeros(0)])
-        order = np.lexsort((vec_ids[j], -exact, i))
-        place = np.arange(len(order)) - np.searchsorted(i[order], i[order])
-        order = order[place < k]
-        yield pd.DataFrame({"query_id": ids[i[order]], "vec_id": vec_ids[j[order]], "score": exact[order]})
+        least = np.full(len(some), -np.inf)
+        i, j, exact = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        for start in range(0, len(x), BLOCK_ROWS):
+            block = x[start : start + BLOCK_ROWS]
+            scores = some @ block.T
+            scores[ids[:, None] == vec_ids[None, start : start + BLOCK_ROWS]] = -np.inf
+            if len(block) > k and not start:
+                least = np.partition(scores, len(block) - k, axis=1)[:, len(block) - k]
+            # Equal vectors may differ in the last bits here, so near ties stay until they are scored once more.
+            slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(least), least, 0)))
+            new_i, new_j = np.nonzero((scores >= (least - slack)[:, None]) & np.isfinite(scores))
+            new = [(some[new_i[n : n + 65536]] * block[new_j[n : n + 65536]]).sum(axis=1) for n in range(0, len(new_i), 65536)]
+            i, j, exact = np.append(i, new_i), np.append(j, new_j + start), np.concatenate([exact, *new])
+            order = np.lexsort((vec_ids[j], -exact, i))
+            place = np.arange(len(order)) - np.searchsorted(i[order], i[order])
+            order, last = order[place < k], order[place == k - 1]
+            least[i[last]] = exact[last]
+            i, j, exact = i[order], j[order], exact[order]
+        yield ids[i], vec_ids[j], exact
 
 
 def nearest_neighbours(
@@ -113,14 +134,15 @@ def nearest_neighbours(
     k: int = 20,
     tables: int = 2,
     success: float = 0.86,
-    bucket_rows: int = 256,
+    bucket_rows: int = 65536,
     sample_rows: int = 4096,
-    piece_rows: int = 4096,
+    piece_rows: int = 65536,
 ) -> DataFrame:
     """query_id, rank (from 1), vec_id and score (inner product) of each query's ``k`` nearest rows found.
 
     ``vectors`` has vec_id and embedding; ``is_query`` marks the queries. Slot widths and the
-    expected likeness come from at most ``sample_rows`` rows; every row is indexed. Vectors
+    expected likeness come from at most ``sample_rows`` rows; every row is indexed. At most
+    about ``piece_rows`` queries and as many rows are compared in one group. Vectors
     that are null, all zero, or hold null, NaN or infinite numbers take no part, nor do those
     of another length than most. Repeated rows count once, ties go to the smaller vec_id, and a
     row is never its own neighbour. A query whose buckets hold fewer than ``k`` others is
@@ -137,16 +159,16 @@ def nearest_neighbours(
         return vectors.sparkSession.createDataFrame([], result).select("query_id", F.lit(1).alias("rank"), "vec_id", "score")
     rows = rows.where(F.size("embedding") == size["size"])
     picked = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vec_id", "embedding").toPandas()
-    sample_ids, sample = picked["vec_id"].to_numpy(), _matrix(picked["embedding"])
-    hashes = HashTables.fit(sample, tables, max(1, min(30, round(np.log2(max(2, size["n"] / bucket_rows))))))
+    sample_ids, sample = picked["vec_id"].to_numpy(), np.array(picked["embedding"].tolist(), np.float64)
+    hashes = HashTables.fit(sample, tables, max(LEAST_HASHES, ceil(np.log2(size["n"] / bucket_rows))))
     share = min(len(sample), max(1, ceil(k * len(sample) / size["n"])))
     shared = vectors.sparkSession.sparkContext.broadcast((hashes, sample_ids, sample))
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                x = batch.column("embedding").flatten().to_numpy().reshape(batch.num_rows, -1)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(shared.value[0].buckets(x)), pa.list_(pa.int64()))], [*batch.schema.names, "buckets"])
+                found = shared.value[0].buckets(_matrix(batch.column("embedding")))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(found), pa.list_(pa.int64()))], [*batch.schema.names, "buckets"])
 
     def planned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The buckets to visit. How alike a query's neighbours are is read off the sample."""
@@ -159,38 +181,40 @@ def nearest_neighbours(
                 visits.append(hashes_.visits(np.array(q), float(np.clip(cosines[share - 1], 0, 0.999)), success))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(visits, pa.list_(pa.int64()))], [*batch.schema.names, "buckets"])
 
-    def near(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
-        members = block.groupby("bucket").indices
-        for bucket, visitors in queries.groupby("bucket").indices.items():
-            if bucket in members:
-                q, x = queries.iloc[visitors], block.iloc[members[bucket]]
-                found += _best(_matrix(q["embedding"]), q["vec_id"].to_numpy(), _matrix(x["embedding"]), x["vec_id"].to_numpy(), k)
-        return pd.concat(found)
-
-    def met(queries: DataFrame, index: DataFrame, parts: int) -> DataFrame:
-        """The best rows of each query in each of its buckets; both sides have vec_id, embedding, bucket and piece."""
-        part = F.pmod(F.xxhash64("bucket", "piece"), F.lit(parts)).alias("part")
-        sides = [side.select("vec_id", "embedding", "bucket", part).groupBy("part") for side in (queries, index)]
-        return sides[0].cogroup(sides[1]).applyInPandas(near, result)
+    def near(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        found = []
+        if queries.num_rows and rows.num_rows:
+            x, ids = _matrix(rows["embedding"]), rows["vec_id"].to_numpy()
+            # A query's nearest are never more than k of equal vectors, and one may be the query.
+            kept = _least_copies(x, ids, k + 1)
+            found = list(_best(_matrix(queries["embedding"]), queries["vec_id"].to_numpy(), x[kept], ids[kept], k))
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        return pa.table(dict(zip(["query_id", "vec_id", "score"], columns, strict=True)))
+
+    def met(queries: DataFrame, index: DataFrame) -> DataFrame:
+        """Each query's ``k`` best rows among those in its buckets; both sides have vec_id, embedding and bucket."""
+
+        def parts(side: DataFrame, name: str) -> DataFrame:
+            return side.groupBy("bucket").agg(F.ceil(F.count("*") / piece_rows).alias(name)).where(F.col(name) > 1)
+
+        # Each side is dealt over its own parts, and every part of one side meets every part of the other.
+        crowded = stored(parts(queries, "query_parts").join(parts(index, "row_parts"), "bucket", "full"), "crowded-buckets")
+        sides = []
+        for side, own, other in ((queries, "query_parts", "row_parts"), (index, "row_parts", "query_parts")):
+            dealt = F.pmod(F.xxhash64("vec_id"), F.coalesce(own, F.lit(1).cast("long"))).alias(own)
+            every = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(other, F.lit(1).cast("long")) - 1)).alias(other)
+            sides.append(side.join(crowded, "bucket", "left").select("vec_id", "embedding", "bucket", dealt, every).groupBy("bucket", "query_parts", "row_parts"))
+        found = sides[0].cogroup(sides[1]).applyInArrow(near, result).distinct()
+        return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
     shape = "vec_id long, embedding array<double>, buckets array<long>"
-    index = stored(rows.select("vec_id", "embedding").mapInArrow(indexed, shape), "vector-buckets").withColumn("bucket", F.explode("buckets"))
-    crowded = index.groupBy("bucket").count().where(F.col("count") > piece_rows).select("bucket", F.ceil(F.col("count") / piece_rows).alias("pieces"))
-    crowded = stored(crowded, "crowded-buckets")
-    pieces = F.coalesce("pieces", F.lit(1).cast("long"))
-    index = index.join(crowded, "bucket", "left").withColumn("piece", F.pmod(F.xxhash64("vec_id"), pieces))
+    index = stored(rows.select("vec_id", "embedding").mapInArrow(indexed, shape), "vector-buckets")
     queries = stored(rows.where("is_query").select("vec_id", "embedding").mapInArrow(planned, shape), "query-visits")
-    visits = queries.withColumn("bucket", F.explode("buckets")).join(crowded, "bucket", "left").withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
-    found = met(visits, index, ceil(tables * size["n"] / piece_rows)).distinct()
-    found = stored(found.withColumn("rank", rank).where(F.col("rank") <= k), "neighbours-found")
+    found = stored(met(*(side.select("vec_id", "embedding", F.explode("buckets").alias("bucket")) for side in (queries, index))), "neighbours-found")
 
     enough = found.where(F.col("rank") == min(k, size["n"] - 1)).select(F.col("query_id").alias("vec_id"))
     short = stored(queries.select("vec_id", "embedding").join(enough, "vec_id", "left_anti"), "short-queries")
     if short.limit(1).count():
-        blocks = ceil(size["n"] / piece_rows)
-        everything = rows.select("vec_id", "embedding", F.lit(0).alias("bucket"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("piece"))
-        asked = short.withColumn("bucket", F.lit(0)).withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-        whole = met(asked, everything, blocks).distinct().withColumn("rank", rank).where(F.col("rank") <= k)
+        whole = met(*(side.select("vec_id", "embedding", F.lit(0).cast("long").alias("bucket")) for side in (short, rows)))
         found = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(whole)
     return found.select("query_id", "rank", "vec_id", "score")

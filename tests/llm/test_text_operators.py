@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storagewatt.llm import contamination, neighbours, prefix_bpe, quality, secret_scan, sentence_spans, shingle_join, suffix_dedup, token_counts, toxicity
+from storagewatt.llm import contamination, neighbours, prefix_bpe, quality, secret_scan, sentence_spans, shingle_join, suffix_dedup, tables, token_counts, toxicity
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORDS = "river stone garden window market silver thunder basket candle mirror forest bridge harbour meadow lantern copper".split()
@@ -211,6 +211,27 @@ def test_hashing_finds_neighbours_in_a_crowded_cluster(spark):
     assert hits >= 0.9 * 300 * 10
 
 
+def test_a_query_visits_no_more_buckets_in_a_larger_table(spark, monkeypatch):
+    """Made-up vectors without any structure, whose neighbours are hardly nearer than others."""
+    x = np.random.default_rng(4).normal(size=(8000, 32))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    kept = {}
+    monkeypatch.setattr(neighbours, "stored", lambda rows, label: kept.setdefault(label, tables.stored(rows, label)))
+    visits = []
+    for n in (1000, 8000):
+        kept.clear()
+        neighbours.nearest_neighbours(df.where(F.col("vec_id") < n), F.col("vec_id") % 20 == 0)
+        visits.append(kept["query-visits"].agg(F.avg(F.size("buckets"))).first()[0])
+    assert visits[1] < 1.5 * visits[0]
+
+
+def test_equal_vectors_are_ranked_by_id_across_pieces(spark):
+    rows = [(i, [1.0, 2.0]) for i in range(300)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0, k=5, piece_rows=50).collect()
+    want = {0: [1, 2, 3, 4, 5], 100: [0, 1, 2, 3, 4], 200: [0, 1, 2, 3, 4]}
+    assert {q: [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in want} == want
+
+
 def test_few_vectors_are_all_found(spark):
     df = spark.createDataFrame([(i, [float(i + 1), (-1.0) ** i * 50]) for i in range(6)], "vec_id long, embedding array<double>")
     found = neighbours.nearest_neighbours(df, F.col("vec_id") < 2, k=20).collect()
