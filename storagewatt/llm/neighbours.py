@@ -50,8 +50,10 @@ class HashTables:
         """Random directions and shifts, with slots as wide as the sample's projections call for."""
         rng = np.random.default_rng(seed)
         directions = rng.normal(size=(tables, sample.shape[1], hashes))
-        widths = SLOT_WIDTH * np.maximum((sample @ directions).std(axis=1), 1e-9)
-        return cls(directions, rng.uniform(size=widths.shape) * widths, widths, float(np.sqrt((sample**2).sum(axis=1).mean())))
+        length = float(np.sqrt((sample**2).sum(axis=1).mean()))
+        # Where all vectors are nearly equal, slots much narrower than a vector's length would never end.
+        widths = SLOT_WIDTH * np.maximum((sample @ directions).std(axis=1), 0.01 * length)
+        return cls(directions, rng.uniform(size=widths.shape) * widths, widths, length)
 
     @staticmethod
     def _numbers(table: int, slots: np.ndarray) -> np.ndarray:
