@@ -6,9 +6,9 @@ moved, and the order of all others follows from theirs:
 1. Sampling. In every string of ``length`` bytes, the k-gram with the smallest hash marks a
    sample. Equal strings have equal samples at the same place, so samples whose k-gram occurs
    in one document only can go. Spark's shuffle does the matching, on disk where needed.
-2. Sorting. The remaining suffix tuples carry the bytes around their sample. Equal tuples
-   merge into one with its smallest document. Shards of tuples are sorted by what follows the
-   sample, with the length of the common prefix of each two neighbours.
+2. Sorting. A suffix tuple is the bytes around a sample. Equal tuples are told by a hash, and
+   only their smallest document writes the bytes. Shards of tuples are sorted by what follows
+   the sample, with the length of the common prefix of each two neighbours.
 3. Induction. The order of the suffixes that start one byte earlier is a stable sort of the
    known order by that byte, and their common prefixes are those known plus one. Repeated for
    every place the sample can have in a string, this visits all strings of ``length`` bytes.
@@ -27,11 +27,11 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storagewatt.llm.tables import stored
-from storagewatt.llm.texts import RangeHasher, mix64, text_bytes, text_slices
+from storagewatt.llm.texts import BASE, RangeHasher, mix64, text_bytes, text_slices
 
 GRAM = 20
 #: Tuples in a usual shard, and the most that one k-gram may bring into it.
@@ -119,7 +119,7 @@ def matched_strings(tuples: DataFrame, length: int) -> DataFrame:
     # Read back from files, this side lets Spark split the join where one string has very many rows.
     least = stored(least.drop("most"), "crowded-strings")
     repeated = strings.join(least, "string").where("least < first").select("same", "first", F.expr("shiftleft(1L, i)").alias("earlier"))
-    copied = tuples.where("first < last").select("same", "first", F.lit(0).cast("long").alias("earlier"))
+    copied = tuples.where("copied").select("same", "first", F.lit(0).cast("long").alias("earlier"))
     return repeated.unionByName(copied).groupBy("same", "first").agg(F.bit_or("earlier").alias("earlier"))
 
 
@@ -136,32 +136,55 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     key: Column = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     texts = docs.select("doc_id", key.alias("doc"), F.xxhash64("text").alias("version"), "text")
 
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def placed(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """All bytes of the texts and their offsets; then for each sample its place, text and k-gram, how many bytes around it are real, and their hash."""
+        data, offsets = text_bytes(part)
+        at, text, gram = samples(data, offsets, length)
+        before = np.minimum(at - offsets[text], back)
+        after = np.minimum(offsets[text + 1] - at, length)
+        same = mix64(RangeHasher.of_bytes(data).ranges(at - before, at + after) + (before * 128 + after).astype(np.uint64))
+        return data, offsets, at, text, gram, before, after, same
+
+    def sampled(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                _, text, gram = samples(*text_bytes(part), length)
-                yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(part.column("doc").to_numpy()[text])], ["gram", "doc"])
+                _, _, _, text, gram, _, _, same = placed(part)
+                columns = {"gram": pa.array(gram), "doc": pa.array(part.column("doc").to_numpy()[text])}
+                if whole:
+                    columns["same"] = pa.array(same.view(np.int64))
+                yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
-    grams = texts.select("doc", "text").mapInArrow(sampled, "gram long, doc long")
-    common = grams.groupBy("gram").agg(F.min("doc").alias("doc"), F.max("doc").alias("last")).where("doc < last").select("gram")
+    grams = texts.select("doc", "text")
+    common = grams.mapInArrow(lambda batches: sampled(batches, False), "gram long, doc long").groupBy("gram")
+    common = common.agg(F.min("doc").alias("doc"), F.max("doc").alias("last")).where("doc < last").select("gram")
     common = stored(common, "common-grams")
-    held = grams.join(common.hint("shuffle_hash"), "gram").groupBy("doc").agg(F.collect_set("gram").alias("grams"))
-    held = stored(held, "grams-held")
+    # The rows lie together by k-gram after the join, so the equal tuples among them need no further shuffle.
+    equal = Window.partitionBy("gram", "same")
+    held = grams.mapInArrow(lambda batches: sampled(batches, True), "gram long, doc long, same long").join(common.hint("shuffle_hash"), "gram")
+    held = held.select("doc", "same", (F.min("doc").over(equal) == F.col("doc")).alias("first"), (F.min("doc").over(equal) < F.max("doc").over(equal)).alias("copied"))
+    held = stored(held.groupBy("doc").agg(F.collect_set(F.struct("same", "first", "copied")).alias("held")), "tuples-held")
 
     def tuples(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
-        """The samples of every text: the bytes around them with the document, or without them where each one lies."""
+        """The bytes around the samples for which a text is the first to hold them, or the places of all its samples."""
         for batch in batches:
             for part in text_slices(batch):
-                data, offsets = text_bytes(part)
-                at, text, gram = samples(data, offsets, length)
-                known = np.isin(gram, part.column("grams").flatten().to_numpy())
-                at, text = at[known], text[known]
-                before = np.minimum(at - offsets[text], back)
-                after = np.minimum(offsets[text + 1] - at, length)
-                same = mix64(RangeHasher.of_bytes(data).ranges(at - before, at + after) + (before * 128 + after).astype(np.uint64))
+                data, offsets, at, text, _, before, after, same = placed(part)
+                listed = part.column("held")
+                known, first, copied = (c.to_numpy(zero_copy_only=False) for c in listed.flatten().flatten())
+                owner = np.repeat(np.arange(len(listed)), np.diff(listed.offsets.to_numpy()))
+                # A text and a tuple together; equal ones within a text are written once.
+                keys = same + text.astype(np.uint64) * BASE
+                known = known.view(np.uint64) + owner.astype(np.uint64) * BASE
+                if whole:
+                    keys, once = np.unique(keys, return_index=True)
+                    _, kept, found = np.intersect1d(keys, known[first], assume_unique=True, return_indices=True)
+                    kept = once[kept]
+                else:
+                    kept = np.flatnonzero(np.isin(keys, known))
+                at, text, before, after = at[kept], text[kept], before[kept], after[kept]
                 columns = {
                     "doc": pa.array(part.column("doc").to_numpy()[text]),
-                    "same": pa.array(same.view(np.int64)),
+                    "same": pa.array(same[kept].view(np.int64)),
                     "before": pa.array(before.astype(np.int32)),
                     "after": pa.array(after.astype(np.int32)),
                 }
@@ -169,31 +192,33 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                     steps = np.arange(-back, length)
                     around = data[np.clip(at[:, None] + steps, 0, max(0, len(data) - 1))] if len(at) else np.zeros((0, back + length), np.uint8)
                     around[(steps < -before[:, None]) | (steps >= after[:, None])] = 0
+                    columns["copied"] = pa.array(copied[first][found])
                     columns["around"] = pa.FixedSizeBinaryArray.from_buffers(pa.binary(back + length), len(at), [None, pa.py_buffer(around.tobytes())]).cast(pa.binary())
                 else:
                     columns |= {"version": pa.array(part.column("version").to_numpy()[text]), "at": pa.array(at - offsets[text])}
                 yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
-    # The bytes around a sample are many times its place, so they are written once for all equal tuples.
+    # The bytes around a sample are many times its place, so only one text writes them.
     # The places are found again from the texts, which costs less than storing the bytes with each.
-    sources = texts.join(held, "doc").select("doc", "version", "text", "grams")
+    sources = texts.join(held, "doc").select("doc", "version", "text", "held")
     shape = "doc long, same long, before int, after int"
-    owners = sources.mapInArrow(lambda batches: tuples(batches, True), f"{shape}, around binary").groupBy("same")
-    owners = owners.agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.min_by(F.struct("before", "after", "around"), "doc").alias("tuple"))
-    owners = stored(owners.select("same", "first", "last", "tuple.*"), "distinct-tuples")
+    owners = sources.mapInArrow(lambda batches: tuples(batches, True), f"{shape}, copied boolean, around binary")
+    owners = stored(owners.withColumnRenamed("doc", "first"), "distinct-tuples")
     shards = ceil(owners.count() / SHARD_TUPLES) or 1
 
     def induced(rows: pd.DataFrame) -> pd.DataFrame:
+        # Rows with equal ids may each have written a tuple.
+        rows = rows.drop_duplicates("same")
         around = np.frombuffer(b"".join(rows["around"]), np.uint8).reshape(len(rows), -1)
         numbers = [rows[c].to_numpy() for c in ("before", "after", "first")]
-        return pd.DataFrame({"same": rows["same"], "first": rows["first"], "last": rows["last"], "earlier": repeated_before(around, *numbers, length)})
+        return pd.DataFrame({"same": rows["same"], "first": rows["first"], "copied": rows["copied"], "earlier": repeated_before(around, *numbers, length)})
 
     # With 16 parts to a shard, only a part with a very common k-gram can outgrow a shard.
     part = F.pmod(F.xxhash64(F.substring("around", back + 1, GRAM)), F.lit(16 * shards))
     owners = owners.withColumn("part", part)
     crowded = stored(owners.groupBy("part").count().where(F.col("count") > SHARD_TUPLES).select("part"), "crowded-parts")
     sortable = owners.join(crowded, "part", "left_anti").groupBy(F.col("part") % shards)
-    found = sortable.applyInPandas(induced, "same long, first long, last long, earlier long").where("earlier != 0 or first < last").drop("last")
+    found = sortable.applyInPandas(induced, "same long, first long, copied boolean, earlier long").where("earlier != 0 or copied").drop("copied")
     found = stored(found.unionByName(matched_strings(owners.join(crowded, "part", "left_semi"), length)), "repeated-tuples")
 
     every = F.lit((1 << (back + 1)) - 1)

@@ -132,6 +132,20 @@ def test_a_phrase_in_most_documents_fills_no_task(spark, texts, monkeypatch):
     assert Counter((-1 if r[0] is None else r[0], *r[1:]) for r in got) == byte_scan(rows)
 
 
+def test_bytes_around_samples_are_written_without_a_shuffle(spark, texts, monkeypatch):
+    """Only the first text that holds a tuple writes its bytes, so copies need not be brought together with them."""
+    plans, stored = [], suffix_dedup.stored
+
+    def watched(df, label):
+        if label == "distinct-tuples":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, label)
+
+    monkeypatch.setattr(suffix_dedup, "stored", watched)
+    suffix_dedup.remove_repeated_strings(spark.createDataFrame(texts, SCHEMA))
+    assert len(plans) == 1 and "Exchange" not in plans[0].partition("MapInArrow")[0]
+
+
 def test_repeated_passage_stays_in_the_first_document_only(spark, texts):
     shared = passage(2, 5)
     rows = [r for r in texts if r[0] is not None]
