@@ -7,7 +7,8 @@ import os
 import pandas as pd
 import pytest
 
-from storagewatt.sources.exports import SOURCE_COLUMN, load_export_files, read_header, resolve_paths
+from storagewatt.sources import exports
+from storagewatt.sources.exports import SOURCE_COLUMN, load_export_files, read_header, read_headers, resolve_paths
 
 TAG = "BESS1 DC Input Power (kW) [Battery Inverter 1APCS1]"
 
@@ -91,3 +92,36 @@ def test_header_names_keep_their_brackets(spark, scratch):
     header = read_header(spark, resolve_paths(spark, [f"{scratch}/f.parquet"])[0][0])
     assert header.names == ("Timestamp", TAG, "Level (DATE)", "count")
     assert header.types == ("string", "double", "string", "long")
+
+
+def test_many_files_take_few_tasks(spark, scratch):
+    for n in range(100):
+        write(scratch, f"{n}.csv")
+    jobs = spark.sparkContext.statusTracker()
+    before = set(jobs.getJobIdsForGroup())
+    assert len(resolve_paths(spark, [f"{scratch}/*"])[0]) == 100
+    assert set(jobs.getJobIdsForGroup()) == before
+    assert load_export_files(spark, [scratch]).count() == 100
+    started = [jobs.getStageInfo(s) for j in set(jobs.getJobIdsForGroup()) - before for s in jobs.getJobInfo(j).stageIds]
+    assert started and max(s.numTasks for s in started if s) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_paths_are_written_as_spark_gives_them(spark, scratch):
+    os.makedirs(f"{scratch}/in, out/_hidden")
+    os.makedirs(f"{scratch}/empty.csv")
+    wanted = [write(f"{scratch}/in, out", name) for name in ("a b.csv", "c,d%20.csv", "é€+&#'~;=@.csv", "x\u00a0{y}|^`.csv")]
+    write(f"{scratch}/in, out/_hidden", "h.csv")
+    found = resolve_paths(spark, [scratch])[0]
+    rows = spark.read.text(f"{scratch}/in*").select("_metadata.file_path").distinct().collect()
+    assert found == sorted(r[0] for r in rows) and len(found) == len(wanted)
+
+
+def test_large_files_have_the_same_headers(spark, scratch, monkeypatch):
+    write(scratch, "a.csv", f'\ufeffTimestamp,"{TAG}"\r\nx,1\r\n')
+    write(scratch, "none.csv", "")
+    pd.DataFrame({"Timestamp": pd.to_datetime(["2024-04-01"]), TAG: [1], "Both": [{"a": 1}]}).to_parquet(f"{scratch}/b.pq")
+    uris = resolve_paths(spark, [scratch])[0]
+    headers = read_headers(spark, uris)
+    assert [h.names for h in headers.values()] == [("Timestamp", TAG), ("Timestamp", TAG), ()]
+    monkeypatch.setattr(exports, "WHOLE_BYTES", -1)
+    assert read_headers(spark, uris) == headers
